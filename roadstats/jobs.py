@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as q
+from roadstats.plans import drilldown as d
 from roadstats.sources.tables import CHARGES, DAMAGES, PERSONS, UNITS, read_table
 
 
@@ -103,3 +104,41 @@ def male_fatality_crash_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def licensed_hit_and_run_vins(spark: SparkSession, folder: str) -> DataFrame:
     return q.licensed_hit_and_run_vins(_t(spark, folder, PERSONS), _t(spark, folder, UNITS))
+
+
+# Drill-downs -------------------------------------------------------------------------
+
+def male_fatality_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return d.male_fatality_rows(_t(spark, folder, PERSONS))
+
+
+def multi_fatality_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    return d.multi_fatality_crashes(_t(spark, folder, PERSONS))
+
+
+def crash_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return d.crash_lookup(_t(spark, folder, UNITS))
+
+
+def fatal_units_per_crash(spark: SparkSession, folder: str) -> DataFrame:
+    return d.fatal_units_per_crash(_t(spark, folder, UNITS))
+
+
+def no_airbag_fatalities(spark: SparkSession, folder: str) -> DataFrame:
+    return d.no_airbag_fatalities(_t(spark, folder, PERSONS))
+
+
+def no_airbag_fatality_cars(spark: SparkSession, folder: str) -> DataFrame:
+    return d.no_airbag_fatality_cars(_t(spark, folder, PERSONS), _t(spark, folder, UNITS))
+
+
+def hit_and_run_units(spark: SparkSession, folder: str) -> DataFrame:
+    return d.hit_and_run_units(_t(spark, folder, UNITS))
+
+
+def hit_and_run_vins(spark: SparkSession, folder: str) -> DataFrame:
+    return d.hit_and_run_vins(_t(spark, folder, UNITS))
+
+
+def charge_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    return d.charge_text_search(_t(spark, folder, CHARGES))

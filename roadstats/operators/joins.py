@@ -43,11 +43,11 @@ def semi_join_all_keys_differ(left: DataFrame, right: DataFrame, first: str, sec
     """Rows of ``left`` for which some row of ``right`` differs in ``first`` and in ``second``.
 
     This is ``left SEMI JOIN right ON l.first != r.first AND l.second != r.second``
-    without a nested-loop join.  From the distinct non-NULL pairs of ``right``
-    at most six witnesses are chosen such that a matching pair exists iff a
-    matching witness exists:
+    without comparing every left row with every right row.  From the distinct
+    non-NULL pairs of ``right`` at most six witnesses are chosen such that a
+    matching pair exists iff a matching witness exists:
 
-    * ``p``: any pair;
+    * ``p``: the smallest pair;
     * among pairs whose ``first`` differs from ``p``: those with the smallest
       and the greatest ``second``;
     * among pairs whose ``second`` differs from ``p``: those with the smallest
@@ -57,33 +57,26 @@ def semi_join_all_keys_differ(left: DataFrame, right: DataFrame, first: str, sec
     A row equal to ``p`` in neither part matches ``p``.  A row sharing ``p``'s
     ``first`` needs a pair with another ``first`` and a ``second`` unlike its
     own; if any exists, one of the two extremes is one.  The other cases are
-    symmetric.  The witnesses are a one-row aggregate evaluated once as a
-    scalar subquery, so its size is fixed whatever the size of ``right``, and
-    ``left`` is filtered in place with no shuffle.
+    symmetric.  The witnesses come from one global aggregate, so at most six
+    rows are broadcast whatever the size of ``right``, and ``left`` is
+    filtered where it lies, with no shuffle of its own.
     """
     pairs = (right.where(F.col(first).isNotNull() & F.col(second).isNotNull())
-             .select(F.col(first).alias("a"), F.col(second).alias("b")))
-    anchor = pairs.agg(F.min(F.struct("a", "b")).alias("p")).scalar()
-    pa, pb = anchor.getField("a"), anchor.getField("b")
-    diff_a, diff_b = F.col("a") != pa, F.col("b") != pb
-    ab = F.struct("a", "b")
-    ba = F.struct(F.col("b").alias("b0"), F.col("a").alias("a0"))
-
-    def as_ab(by_b: Column) -> Column:
-        return F.struct(by_b.getField("a0").alias("a"), by_b.getField("b0").alias("b"))
-
-    witnesses = pairs.agg(F.array(
-        F.min(ab),
-        as_ab(F.min(F.when(diff_a, ba))), as_ab(F.max(F.when(diff_a, ba))),
-        F.min(F.when(diff_b, ab)), F.max(F.when(diff_b, ab)),
-        F.min(F.when(diff_a & diff_b, ab)),
-    ).alias("w")).scalar()
-    fl, sl = F.col(first), F.col(second)
-    # Higher-order functions cannot hold subqueries, so the six witnesses are
-    # unrolled; the identical scalar subquery is planned once and reused.
-    match = F.lit(False)
-    for i in range(6):
-        w = witnesses.getItem(i)
-        wa, wb = w.getField("a"), w.getField("b")
-        match = match | F.coalesce(wa.isNotNull() & (wa != fl) & (wb != sl), F.lit(False))
-    return left.where(match)
+             .select(F.col(first).alias("_a"), F.col(second).alias("_b")))
+    anchor = pairs.agg(F.min(F.struct("_a", "_b")).alias("p")).scalar()
+    diff_a = F.col("_a") != anchor.getField("_a")
+    diff_b = F.col("_b") != anchor.getField("_b")
+    ab = F.struct("_a", "_b")
+    ba = F.struct("_b", "_a")
+    candidates = pairs.agg(
+        F.min(ab).alias("w0"),
+        F.min(F.when(diff_a, ba)).alias("w1"), F.max(F.when(diff_a, ba)).alias("w2"),
+        F.min(F.when(diff_b, ab)).alias("w3"), F.max(F.when(diff_b, ab)).alias("w4"),
+        F.min(F.when(diff_a & diff_b, ab)).alias("w5"),
+    ).select(F.array(*(F.struct(F.col(f"w{i}._a").alias("_a"), F.col(f"w{i}._b").alias("_b"))
+                       for i in range(6))).alias("w"))
+    witnesses = (candidates.select(F.explode("w").alias("w"))
+                 .select(F.col("w._a").alias("_wa"), F.col("w._b").alias("_wb"))
+                 .where(F.col("_wa").isNotNull()))
+    condition = (left[first] != witnesses["_wa"]) & (left[second] != witnesses["_wb"])
+    return left.join(F.broadcast(witnesses), condition, "left_semi")
