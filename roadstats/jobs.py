@@ -9,10 +9,14 @@ session's shared checkpoint folder, a fresh sub-folder per run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadstats.functions.predicates import is_fatal
+from roadstats.operators import profiling as p
 from roadstats.plans import analyses as q
 from roadstats.plans import drilldown as d
-from roadstats.sources.tables import CHARGES, DAMAGES, PERSONS, UNITS, read_table
+from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RESTRICTIONS, UNIT_KEY,
+                                      UNITS, read_table, read_tables)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -142,3 +146,62 @@ def hit_and_run_vins(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_text_search(spark: SparkSession, folder: str) -> DataFrame:
     return d.charge_text_search(_t(spark, folder, CHARGES))
+
+
+# Profiling ---------------------------------------------------------------------------
+
+def _all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return read_tables(spark, folder).by_name()
+
+
+def crash_id_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return p.crash_id_cardinality(_all(spark, folder))
+
+
+def crash_row_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return p.key_frequency(_t(spark, folder, PERSONS), "CRASH_ID")
+
+
+def hit_and_run_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return p.value_counts(_t(spark, folder, UNITS), "VEH_HNR_FL")
+
+
+def body_style_values(spark: SparkSession, folder: str) -> DataFrame:
+    return p.distinct_values(_t(spark, folder, UNITS), "VEH_BODY_STYL_ID")
+
+
+def restriction_values(spark: SparkSession, folder: str) -> DataFrame:
+    return p.distinct_values(_t(spark, folder, RESTRICTIONS), "DRVR_LIC_RESTRIC_ID")
+
+
+def endorsement_values(spark: SparkSession, folder: str) -> DataFrame:
+    return p.distinct_values(_t(spark, folder, ENDORSEMENTS), "DRVR_LIC_ENDORS_ID")
+
+
+def fatal_airbag_states(spark: SparkSession, folder: str) -> DataFrame:
+    return p.distinct_values(_t(spark, folder, PERSONS), "PRSN_AIRBAG_ID", where=is_fatal())
+
+
+def no_damage_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return p.distinct_values(_t(spark, folder, DAMAGES), "DAMAGED_PROPERTY",
+                             where=F.upper("DAMAGED_PROPERTY").contains("NONE"))
+
+
+def unit_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return p.preview(_t(spark, folder, UNITS), 5)
+
+
+def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return p.missing_value_profile(_all(spark, folder))
+
+
+def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return p.approx_distinct_profile(_all(spark, folder))
+
+
+def repeated_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    return p.repeated_row_report(_all(spark, folder))
+
+
+def unit_key_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return p.key_versions(_t(spark, folder, UNITS), UNIT_KEY)
