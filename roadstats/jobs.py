@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadstats.functions.predicates import is_fatal
 from roadstats.operators import profiling as p
 from roadstats.plans import analyses as q
+from roadstats.plans import domain as m
 from roadstats.plans import drilldown as d
 from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RESTRICTIONS, UNIT_KEY,
                                       UNITS, read_table, read_tables)
@@ -205,3 +206,78 @@ def repeated_row_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_key_versions(spark: SparkSession, folder: str) -> DataFrame:
     return p.key_versions(_t(spark, folder, UNITS), UNIT_KEY)
+
+
+# Domain rollups ------------------------------------------------------------------------
+
+def zip_crash_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return m.zip_crash_hotspots(_t(spark, folder, PERSONS))
+
+
+def contributing_factor_fatal_share(spark: SparkSession, folder: str) -> DataFrame:
+    return m.contributing_factor_fatal_share(_t(spark, folder, UNITS))
+
+
+def licence_class_charge_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return m.licence_class_charge_counts(_t(spark, folder, PERSONS), _t(spark, folder, CHARGES))
+
+
+def crash_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return m.crash_summary(_t(spark, folder, UNITS), _t(spark, folder, PERSONS),
+                           _t(spark, folder, CHARGES), _t(spark, folder, DAMAGES))
+
+
+def unit_delivery_lag_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return m.unit_delivery_lag_by_month(_t(spark, folder, UNITS))
+
+
+def make_casualty_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return m.make_casualty_profile(_t(spark, folder, UNITS))
+
+
+def body_style_fatality_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return m.body_style_fatality_rate(_t(spark, folder, UNITS), _t(spark, folder, PERSONS))
+
+
+def damage_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return m.damage_level_distribution(_t(spark, folder, UNITS))
+
+
+def charge_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return m.charge_category_counts(_t(spark, folder, CHARGES))
+
+
+def alcohol_positive_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return m.alcohol_positive_share_by_state(_t(spark, folder, PERSONS))
+
+
+def unit_licence_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    return m.unit_licence_conditions(_t(spark, folder, ENDORSEMENTS), _t(spark, folder, RESTRICTIONS))
+
+
+def restriction_charge_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return m.restriction_charge_rates(_t(spark, folder, RESTRICTIONS), _t(spark, folder, CHARGES))
+
+
+def motorcycle_helmet_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return m.motorcycle_helmet_outcomes(_t(spark, folder, UNITS), _t(spark, folder, PERSONS))
+
+
+def age_band_injury_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return m.age_band_injury_severity(_t(spark, folder, PERSONS))
+
+
+def monthly_crash_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return m.monthly_crash_trend(_t(spark, folder, UNITS))
+
+
+def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return m.approx_age_quantiles(_t(spark, folder, PERSONS))
+
+
+def approx_zip_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return m.zip_heavy_hitters(_t(spark, folder, PERSONS))
+
+
+def vin_repeat_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    return m.vin_repeat_vehicles(_t(spark, folder, UNITS))
