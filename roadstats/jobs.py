@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import is_fatal
 from roadstats.operators import profiling as p
+from roadstats.operators import quality
 from roadstats.plans import analyses as q
 from roadstats.plans import domain as m
 from roadstats.plans import drilldown as d
-from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSONS, RESTRICTIONS, UNIT_KEY,
-                                      UNITS, read_table, read_tables)
+from roadstats.plans import report
+from roadstats.session import new_run_dir
+from roadstats.sources import ingest
+from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSON_KEY, PERSONS, RESTRICTIONS,
+                                      SCHEMAS, UNIT_KEY, UNITS, read_table, read_tables)
+from roadstats.streaming import feeds, upsert
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -281,3 +286,88 @@ def approx_zip_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 
 def vin_repeat_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     return m.vin_repeat_vehicles(_t(spark, folder, UNITS))
+
+
+def vin_crash_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return m.vin_crash_clusters(_t(spark, folder, UNITS))
+
+
+# Data quality ----------------------------------------------------------------------------
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_report(_all(spark, folder))
+
+
+def person_orphan_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write curated and quarantined person rows under a fresh run folder; return the quarantine."""
+    run = new_run_dir(spark, "person_orphan_quarantine")
+    kept, orphans = quality.split_orphans(_t(spark, folder, PERSONS), _t(spark, folder, UNITS))
+    quality.write_split(kept, orphans, f"{run}/crash_persons", f"{run}/crash_persons_quarantine")
+    return (spark.read.parquet(f"{run}/crash_persons_quarantine")
+            .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "LOAD_TS", "reason"))
+
+
+def unit_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write passing and failing unit rows under a fresh run folder; return the failures."""
+    run = new_run_dir(spark, "unit_row_validation")
+    passing, failing = quality.split_invalid_units(_t(spark, folder, UNITS))
+    quality.write_split(passing, failing, f"{run}/crash_units", f"{run}/crash_units_quarantine")
+    return (spark.read.parquet(f"{run}/crash_units_quarantine")
+            .select("CRASH_ID", "UNIT_NBR", "LOAD_TS", "reasons"))
+
+
+# Loads, reports and incremental tables ---------------------------------------------------
+
+def crash_report_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten analyses with shipped parameters, written as CSV under a fresh run folder."""
+    return report.run_report(spark, read_tables(spark, folder), new_run_dir(spark, "crash_report"), "csv")
+
+
+def crash_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_extracts(spark, folder, new_run_dir(spark, "crash_extract_ingest"))
+
+
+def unit_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the unit extract, as one delivery, into a fresh current-unit table."""
+    path = f"{new_run_dir(spark, 'unit_current')}/crash_units"
+    upsert.merge_latest(spark, _t(spark, folder, UNITS), path, UNIT_KEY)
+    return upsert.read_current(spark, path, SCHEMAS[UNITS])
+
+
+def person_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the person extract, as one delivery, into a fresh current-person table."""
+    path = f"{new_run_dir(spark, 'person_current')}/crash_persons"
+    upsert.merge_latest(spark, _t(spark, folder, PERSONS), path, PERSON_KEY)
+    return upsert.read_current(spark, path, SCHEMAS[PERSONS])
+
+
+def _delivery_files(folder: str, name: str) -> str:
+    # Matches a single extract file as well as a folder of delivered part files.
+    return f"{folder}/{name}.parquet*"
+
+
+def unit_feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "unit_feed")
+    feeds.stream_distinct_rows(spark, _delivery_files(folder, UNITS), UNITS, f"{run}/history",
+                               f"{run}/checkpoint", identity=["CRASH_ID", "UNIT_NBR", "LOAD_TS"])
+    return feeds.read_history(spark, f"{run}/history", UNITS)
+
+
+def charge_feed_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "charge_feed")
+    feeds.stream_distinct_rows(spark, _delivery_files(folder, CHARGES), CHARGES, f"{run}/history",
+                               f"{run}/checkpoint")
+    return feeds.read_history(spark, f"{run}/history", CHARGES)
+
+
+def hit_and_run_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "hit_and_run_daily")
+    feeds.stream_hit_and_run_daily(spark, _delivery_files(folder, UNITS), f"{run}/daily", f"{run}/checkpoint")
+    return feeds.read_daily(spark, f"{run}/daily")
+
+
+def crash_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "crash_summary_stream")
+    sources = {n: _delivery_files(folder, n) for n in feeds.SUMMARY_TABLES}
+    feeds.stream_crash_summary(spark, sources, f"{run}/stores", f"{run}/checkpoint")
+    return feeds.read_summary(spark, f"{run}/stores")

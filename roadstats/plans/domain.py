@@ -75,7 +75,12 @@ def licence_class_charge_counts(persons: DataFrame, charges: DataFrame) -> DataF
         _sum0("_charges").alias("charges"))
 
 
-def _crash_parts(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
+def crash_parts(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame,
+                 current: bool = False) -> DataFrame:
+    """Per-table contributions to the crash summary in one shape, ready to union.
+
+    With ``current`` the units and persons are already one row per key.
+    """
     zero, no = F.lit(0).cast("long"), F.lit(False)
     null_ts = F.lit(None).cast("timestamp")
 
@@ -86,11 +91,12 @@ def _crash_parts(units: DataFrame, persons: DataFrame, charges: DataFrame, damag
                          hnr.alias("hit_and_run"), damaged.alias("property_damaged"))
 
     one = F.lit(1).cast("long")
-    cu = current_units(units)
+    cu = units if current else current_units(units)
+    cp = persons if current else current_persons(persons)
     parts = [
         part(cu, F.col("CRASH_TS"), one, zero, F.col("DEATH_CNT"), F.col("TOT_INJRY_CNT"), zero,
              is_hit_and_run_loose(), no),
-        part(current_persons(persons), null_ts, zero, one, zero, zero, zero, no, no),
+        part(cp, null_ts, zero, one, zero, zero, zero, no, no),
         part(charges.dropDuplicates(), null_ts, zero, zero, zero, zero, one, no, no),
         part(damages.where(F.col("CRASH_ID").isNotNull()), null_ts, zero, zero, zero, zero, zero, no,
              is_property_damaged()),
@@ -100,11 +106,12 @@ def _crash_parts(units: DataFrame, persons: DataFrame, charges: DataFrame, damag
 
 def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
     """One row per non-NULL CRASH_ID in any extract, built from current units and persons."""
-    return summarize_crash_parts(_crash_parts(units, persons, charges, damages))
+    return summarizecrash_parts(crash_parts(units, persons, charges, damages))
 
 
-def summarize_crash_parts(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("CRASH_ID").agg(
+def summarizecrash_parts(parts: DataFrame) -> DataFrame:
+    """One summary row per non-NULL CRASH_ID from the unioned per-table contributions."""
+    return parts.where(F.col("CRASH_ID").isNotNull()).groupBy("CRASH_ID").agg(
         F.min("crash_ts").alias("crash_ts"), _sum0("units").alias("units"),
         _sum0("persons").alias("persons"), _sum0("deaths").alias("deaths"),
         _sum0("injuries").alias("injuries"), _sum0("charges").alias("charges"),
@@ -411,3 +418,22 @@ SELECT VIN, count(DISTINCT CRASH_ID)::BIGINT AS crashes, min(timezone('UTC', CRA
 FROM (SELECT upper(trim(VIN)) AS VIN, CRASH_ID, CRASH_TS FROM crash_units)
 WHERE regexp_matches(VIN, '^[A-HJ-NPR-Z0-9]{17}$') GROUP BY 1 HAVING count(DISTINCT CRASH_ID) >= 2
 """
+
+
+def vin_crash_clusters(units: DataFrame) -> DataFrame:
+    """Crashes linked, directly or through a chain, by sharing a valid VIN.
+
+    Only VINs seen in two or more crashes can link anything, so the graph is
+    cut to those first.  Output: each linked crash, its cluster's smallest
+    CRASH_ID and the cluster's size (at least 2).
+    """
+    from roadstats.functions.parsing import normalized_vin
+    from roadstats.operators.components import connected_components
+    edges = (units.select("CRASH_ID", normalized_vin().alias("_vin"))
+             .where(F.col("_vin").isNotNull()).distinct())
+    shared = edges.groupBy("_vin").agg(F.count(F.lit(1)).alias("_crashes")).where(F.col("_crashes") >= 2)
+    linked = edges.join(shared.select("_vin"), "_vin", "left_semi")
+    labels = connected_components(linked, "CRASH_ID", "_vin")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (labels.join(sizes, "label")
+            .select("CRASH_ID", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -138,3 +138,15 @@ class CrashTables:
 def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> CrashTables:
     """All six extracts of ``folder``; each file is opened lazily, once."""
     return CrashTables(*(read_table(spark, folder, n, fmt) for n in TABLE_NAMES))
+
+
+def sql_select_list(name: str, alias: str = "") -> str:
+    """Columns of extract ``name`` for a DuckDB statement, UTC instants as plain timestamps."""
+    prefix = f"{alias}." if alias else ""
+    cols = []
+    for field in SCHEMAS[name].fields:
+        if isinstance(field.dataType, TimestampType):
+            cols.append(f"timezone('UTC', {prefix}{field.name}) AS {field.name}")
+        else:
+            cols.append(f"{prefix}{field.name}")
+    return ", ".join(cols)
