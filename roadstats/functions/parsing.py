@@ -32,3 +32,13 @@ def normalized_vin(vin: str | Column = "VIN") -> Column:
 def label(column: str | Column) -> Column:
     """Trimmed, upper-cased label; NULL stays NULL."""
     return F.upper(F.trim(c(column)))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, node: str, member: str, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest node id) for every node of ``edges(node, member)``.
@@ -28,10 +30,7 @@ def connected_components(edges: DataFrame, node: str, member: str, max_rounds: i
     Returns ``(node, label)`` with one row per distinct non-NULL node.
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from roadstats.session import checkpoint_root
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    checkpoint_root(edges.sparkSession)
     e = (edges.where(F.col(node).isNotNull() & F.col(member).isNotNull())
          .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct().checkpoint())
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.functions.parsing import utc_date
 from roadstats.sources.tables import UNIT_KEY
 
 
@@ -56,7 +57,7 @@ def unit_rule_failures(units: DataFrame) -> Column:
     year = F.col("VEH_MOD_YEAR")
     checks = {
         "load_before_crash": F.col("LOAD_TS") < F.col("CRASH_TS"),
-        "model_year": year.isNotNull() & ((year < 1900) | (year > F.year("CRASH_TS") + 1)),
+        "model_year": year.isNotNull() & ((year < 1900) | (year > F.year(utc_date("CRASH_TS")) + 1)),
         "negative_count": (F.col("TOT_INJRY_CNT") < 0) | (F.col("DEATH_CNT") < 0),
     }
     flags = [F.when(F.coalesce(checks[name], F.lit(False)), F.lit(name)) for name in UNIT_RULES]

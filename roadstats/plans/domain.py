@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions.parsing import damage_level, label, zip5
+from roadstats.functions.parsing import damage_level, label, utc_month, zip5
 from roadstats.functions.predicates import (is_fatal, is_hit_and_run_loose, is_insurance_charge,
                                             is_property_damaged, is_speeding, is_two_wheeler)
 from roadstats.operators.versions import latest_per_key
@@ -122,7 +122,7 @@ def summarizecrash_parts(parts: DataFrame) -> DataFrame:
 def unit_delivery_lag_by_month(units: DataFrame, late_days: int = 30) -> DataFrame:
     """Per UTC crash month: unit rows, rows delivered more than ``late_days`` late, max and mean lag."""
     lag = F.unix_micros("LOAD_TS") - F.unix_micros("CRASH_TS")
-    rows = units.select(F.trunc(F.to_date("CRASH_TS"), "month").alias("crash_month"), lag.alias("_lag"))
+    rows = units.select(utc_month("CRASH_TS").alias("crash_month"), lag.alias("_lag"))
     return rows.groupBy("crash_month").agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("_lag") > F.lit(late_days * DAY_US)).alias("late_rows"),
@@ -241,7 +241,7 @@ def monthly_crash_trend(units: DataFrame) -> DataFrame:
     per_crash = current_units(units).groupBy("CRASH_ID").agg(
         F.min("CRASH_TS").alias("_ts"), F.count(F.lit(1)).alias("_units"),
         F.sum("DEATH_CNT").alias("_deaths"), _count_if(is_hit_and_run_loose()).alias("_hnr"))
-    return (per_crash.groupBy(F.trunc(F.to_date("_ts"), "month").alias("crash_month")).agg(
+    return (per_crash.groupBy(utc_month("_ts").alias("crash_month")).agg(
         F.count(F.lit(1)).alias("crashes"), _sum0("_units").alias("units"),
         _sum0("_deaths").alias("deaths"), _sum0("_hnr").alias("hit_and_run_units")))
 

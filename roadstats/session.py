@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables or stream checkpoints put them under
-    this folder, which must be visible to every executor.  Raises when the
-    setting is missing: a machine-local default would break on a cluster.
+    this folder, which must be visible to every executor.  When the setting
+    is missing a scratch folder is made only in local mode; on a cluster a
+    machine-local default would break, so it raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors before running jobs that keep state")
+        # Local mode only: driver and executors share this machine's disk.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadstats-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running jobs that keep state")
     return root.rstrip("/")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from roadstats.functions.parsing import utc_date, utc_month
 from roadstats.functions.predicates import is_hit_and_run
 from roadstats.plans.domain import crash_parts, summarizecrash_parts
 from roadstats.sources.tables import CHARGES, DAMAGES, PERSON_KEY, PERSONS, SCHEMAS, UNIT_KEY, UNITS
@@ -51,7 +52,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, identity:
     repeat shares its original's ``LOAD_TS``, so only the months present in
     the batch are read back (partition pruning on a calendar-bounded list).
     """
-    rows = batch.dropDuplicates(identity).withColumn(LOAD_MONTH, F.trunc(F.to_date("LOAD_TS"), "month"))
+    rows = batch.dropDuplicates(identity).withColumn(LOAD_MONTH, utc_month("LOAD_TS"))
     rows = rows.persist()
     try:
         months = [r[0] for r in rows.select(LOAD_MONTH).distinct().collect()]
@@ -105,7 +106,7 @@ def stream_hit_and_run_daily(spark: SparkSession, source: str, table: str, check
     """
     units = _source(spark, source, SCHEMAS[UNITS], max_files)
     counts = (units.where(is_hit_and_run())
-              .withColumn("crash_day", F.to_date("CRASH_TS"))
+              .withColumn("crash_day", utc_date("CRASH_TS"))
               .withWatermark("CRASH_TS", lateness)
               .dropDuplicates(["crash_day", "CRASH_ID", "UNIT_NBR"])
               .groupBy("crash_day").agg(F.count(F.lit(1)).alias("hit_and_run_units")))
