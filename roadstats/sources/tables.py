@@ -93,20 +93,22 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
     Parquet is read as ``<folder>/<name>.parquet`` and CSV as
     ``<folder>/<name>.csv`` (a file or a folder of part files with a header).
-    CSV is read as text and cast by name, never by position and never with
-    schema inference, so leading zeros and placeholder strings survive.
+    Parquet is read with the declared schema, which the reader binds to the
+    file's columns by name (ignoring case), so no job runs to infer a schema
+    and only the columns a query uses are decoded.  CSV is read as text and
+    cast by name, never by position and never with schema inference, so
+    leading zeros and placeholder strings survive.
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(f"{folder}/{name}.parquet")
-    elif fmt == "csv":
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if fmt == "csv":
         raw = (spark.read.option("header", True).option("inferSchema", False)
                .option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False)
                .csv(f"{folder}/{name}.csv"))
         raw = _parse_csv_timestamps(raw, name)
-    else:
-        raise ValueError(f"unknown input format {fmt!r}")
-    return conform(raw, name)
+        return conform(raw, name)
+    raise ValueError(f"unknown input format {fmt!r}")
 
 
 def _parse_csv_timestamps(df: DataFrame, name: str) -> DataFrame:
