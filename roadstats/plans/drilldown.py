@@ -52,6 +52,11 @@ def crash_lookup(units: DataFrame, crash_id: int | None = None, cars_only: bool
     return rows.select(*CRASH_LOOKUP_COLUMNS)
 
 
+def crash_rows(df: DataFrame, crash_id: int) -> DataFrame:
+    """All rows of any extract that belong to one crash, every column kept."""
+    return df.where(F.col("CRASH_ID") == F.lit(threshold(crash_id, "crash_id")).cast("long"))
+
+
 def fatal_units_per_crash(units: DataFrame) -> DataFrame:
     """Per crash, unit rows with DEATH_CNT >= 1 (rows, not deaths), largest first."""
     return (units.where(is_fatal()).groupBy("CRASH_ID")

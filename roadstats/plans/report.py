@@ -9,6 +9,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,14 +62,22 @@ def plan_report(analyses: Mapping[str, Mapping[str, int]] | None = None, fmt: st
 
 
 def run_report(spark: SparkSession, tables: CrashTables, destination: str, fmt: str = "csv",
-               analyses: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
-    """Write each chosen analysis to ``destination/<name>``; one row per analysis with rows written."""
+               analyses: Mapping[str, Mapping[str, int]] | None = None, parallel: int = 4) -> DataFrame:
+    """Write each chosen analysis to ``destination/<name>``; one row per analysis with rows written.
+
+    The analyses are independent, so up to ``parallel`` of them are
+    submitted at once from driver threads; Spark schedules their jobs side
+    by side, which keeps executors busy while small result stages finish.
+    """
     planned = plan_report(analyses, fmt)
-    written = []
-    for name, params in planned.items():
+
+    def run(name: str) -> tuple[str, int]:
         path = f"{destination.rstrip('/')}/{name}"
-        write_result(ANALYSES[name][0](tables, **params), path, fmt)
-        written.append((name, read_result(spark, path, fmt).count()))
+        write_result(ANALYSES[name][0](tables, **planned[name]), path, fmt)
+        return name, read_result(spark, path, fmt).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(run, planned))
     return spark.createDataFrame(written, "analysis string, rows_written bigint")
 
 

@@ -56,17 +56,28 @@ def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
     Buckets with no rows left would keep stale files, so callers pass every
     touched bucket's full new contents (a touched bucket never becomes
-    empty: merges only add or replace rows).
+    empty: merges only add or replace rows).  A store that does not exist
+    yet is written directly.
     """
+    if not path_exists(spark, path):
+        _write_buckets(rows, path)
+        return
     staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _write_buckets(rows, staging)
     try:
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+        _write_buckets(spark.read.parquet(staging), path)
     finally:
         remove_own_path(spark, staging)
 
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    # Rebalancing on the bucket lets adaptive execution write each bucket
+    # from few tasks (few files) while splitting a bucket that a hot key has
+    # made large, instead of every task writing a file into every bucket.
+    (rows.hint("rebalance", BUCKET).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+
+
 def touched_buckets(rows: DataFrame) -> list[int]:
     """Distinct buckets of ``rows``; at most the configured bucket count, so safe to collect."""
     return [r[0] for r in rows.select(BUCKET).distinct().collect()]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.operators.versions import latest_per_key
-from roadstats.streaming.store import BUCKET, bucket_of, read_store, replace_buckets, touched_buckets
+from roadstats.streaming.store import (BUCKET, bucket_of, path_exists, read_store, replace_buckets,
+                                       touched_buckets)
 
 DEFAULT_BUCKETS = 64
 
@@ -28,8 +29,11 @@ def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, key: list[
         touched = touched_buckets(incoming)
         if not touched:
             return []
-        stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
-        merged = latest_per_key(stored.unionByName(incoming), list(key) + [BUCKET], order_col)
+        if path_exists(spark, path):
+            stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
+            merged = latest_per_key(stored.unionByName(incoming), list(key) + [BUCKET], order_col)
+        else:
+            merged = incoming
         replace_buckets(spark, merged, path)
         return touched
     finally:
@@ -44,8 +48,12 @@ def merge_distinct(spark: SparkSession, delivery: DataFrame, path: str, bucket_k
         touched = touched_buckets(incoming)
         if not touched:
             return []
-        stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
-        replace_buckets(spark, stored.unionByName(incoming).dropDuplicates(), path)
+        if path_exists(spark, path):
+            stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
+            incoming_all = stored.unionByName(incoming).dropDuplicates()
+        else:
+            incoming_all = incoming
+        replace_buckets(spark, incoming_all, path)
         return touched
     finally:
         incoming.unpersist()

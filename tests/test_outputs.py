@@ -119,3 +119,19 @@ def test_vin_clusters_follow_chains(spark):
     units = make(spark, "crash_units", [{"CRASH_ID": c, "UNIT_NBR": 1, "VIN": v} for c, v in rows])
     got = sorted(tuple(r) for r in domain.vin_crash_clusters(units).collect())
     assert got == [(1, 1, 3), (2, 1, 3), (3, 1, 3)]
+
+
+def test_command_line_parsing():
+    from roadstats.__main__ import parse_analysis
+    assert parse_analysis("get_top_vehicle_injuries:low=1,high=2") == (
+        "get_top_vehicle_injuries", {"low": 1, "high": 2})
+    assert parse_analysis("count_two_wheelers") == ("count_two_wheelers", {})
+    with pytest.raises(ValueError):
+        parse_analysis("get_crashes_with_high_deaths:n=two")
+
+
+def test_crash_rows_of_any_extract(spark):
+    from roadstats.plans.drilldown import crash_rows
+    persons = read_table(spark, data_folder("sf0.001"), "crash_persons")
+    first = persons.agg(F.min("CRASH_ID")).first()[0]
+    assert crash_rows(persons, first).count() == persons.where(F.col("CRASH_ID") == first).count()
