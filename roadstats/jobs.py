@@ -371,3 +371,7 @@ def crash_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     sources = {n: _delivery_files(folder, n) for n in feeds.SUMMARY_TABLES}
     feeds.stream_crash_summary(spark, sources, f"{run}/stores", f"{run}/checkpoint")
     return feeds.read_summary(spark, f"{run}/stores")
+
+
+def unit_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return m.unit_version_changes(_t(spark, folder, UNITS))

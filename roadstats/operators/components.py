@@ -38,15 +38,13 @@ def connected_components(edges: DataFrame, node: str, member: str, max_rounds: i
         member_min = e.join(labels, "n").groupBy("m").agg(F.min("label").alias("ml"))
         via_members = e.join(member_min, "m").groupBy("n").agg(F.min("ml").alias("cand"))
         step = (labels.join(via_members, "n", "left")
-                .select("n", F.least("label", F.coalesce("cand", "label")).alias("label")))
+                .select("n", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("cand", "label")).alias("label")))
         jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.n"), "left")
-                  .select(F.col("s.n").alias("n"),
+                  .select(F.col("s.n").alias("n"), F.col("s.old").alias("old"),
                           F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "n")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+                          .alias("label"))).checkpoint()
+        labels = jumped.select("n", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select(F.col("n").alias(node), "label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

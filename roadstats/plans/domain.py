@@ -437,3 +437,64 @@ def vin_crash_clusters(units: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("CRASH_ID", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+def unit_version_changes(units: DataFrame) -> DataFrame:
+    """Per unit column: how many re-sent unit keys carry more than one value for it.
+
+    A key is re-sent when it has more than one distinct delivered row.  A
+    column changed for a key when its values differ across the key's rows
+    (two different values, or NULL beside a value).  Values are compared
+    through 64-bit hashes, so every aggregate is a fixed-width min, max or
+    count: one hash aggregation per key with map-side partial combining,
+    and a key delivered a huge number of times collapses before the
+    shuffle.  (Two different values colliding on a 64-bit hash would hide
+    a change; the chance is negligible.)
+    """
+    value_cols = [c for c in units.columns if c not in UNIT_KEY and c != "LOAD_TS"]
+
+    def h(col: str) -> Column:
+        return F.when(F.col(col).isNotNull(), F.xxhash64(col))
+
+    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in units.columns])
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.min(row_hash).alias("_rmin"), F.max(row_hash).alias("_rmax")]
+    for col in value_cols:
+        aggs += [F.min(h(col)).alias(f"_min_{col}"), F.max(h(col)).alias(f"_max_{col}"),
+                 F.count(col).alias(f"_n_{col}")]
+    versions = units.groupBy(*UNIT_KEY).agg(*aggs).where(F.col("_rmin") != F.col("_rmax"))
+    changed = [F.struct(F.lit(col).alias("column_name"),
+                        ((F.col(f"_min_{col}") != F.col(f"_max_{col}"))
+                         | ((F.col(f"_n_{col}") > 0) & (F.col(f"_n_{col}") < F.col("_rows"))))
+                        .alias("changed"))
+               for col in value_cols]
+    per_key = versions.select(F.explode(F.array(*changed)).alias("c")).select("c.column_name", "c.changed")
+    return (per_key.groupBy("column_name")
+            .agg(_count_if(F.col("changed")).alias("changed_keys"), F.count(F.lit(1)).alias("resent_keys"))
+            .withColumn("changed_share", _share("changed_keys", "resent_keys")))
+
+
+def _unit_version_changes_sql() -> str:
+    from roadstats.sources.tables import SCHEMAS
+    cols = [f.name for f in SCHEMAS["crash_units"].fields if f.name not in ("CRASH_ID", "UNIT_NBR", "LOAD_TS")]
+    flags = ",\n  ".join(f"(count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))) AS ch_{c}"
+                         for c in cols)
+    per_column = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE ch_{c})::BIGINT AS changed_keys, "
+        f"count(*)::BIGINT AS resent_keys, (count(*) FILTER (WHERE ch_{c}))::DOUBLE / count(*) AS changed_share "
+        f"FROM k" for c in cols)
+    return (f"WITH k AS (SELECT CRASH_ID, UNIT_NBR,\n  {flags}\n"
+            f"FROM (SELECT DISTINCT * FROM crash_units) GROUP BY CRASH_ID, UNIT_NBR HAVING count(*) > 1)\n"
+            f"{per_column}")
+
+
+UNIT_VERSION_CHANGES_SQL = _unit_version_changes_sql()
+
+VIN_CRASH_CLUSTERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT CRASH_ID AS c, upper(trim(VIN)) AS v FROM crash_units
+  WHERE regexp_matches(upper(trim(VIN)), '^[A-HJ-NPR-Z0-9]{17}$')),
+link AS (SELECT DISTINCT a.c AS x, b.c AS y FROM e a JOIN e b ON a.v = b.v),
+reach(x, y) AS (SELECT x, y FROM link UNION SELECT r.x, l.y FROM reach r JOIN link l ON r.y = l.x)
+SELECT x AS CRASH_ID, min(y) AS cluster_id, count(*)::BIGINT AS cluster_size
+FROM reach GROUP BY x HAVING count(*) >= 2
+"""

@@ -83,7 +83,7 @@ def test_approx_distinct_within_bounds(spark):
                 assert abs(estimate - exact) <= 0.1 * exact, (name, column)
 
 
-def test_zip_heavy_hitters_contract(spark):
+def test_zip_heavy_hitters_bounds(spark):
     persons = read_table(spark, data_folder("sf0.01"), "crash_persons")
     total = persons.count()
     exact = {r[0]: r[1] for r in persons.where(F.col("DRVR_ZIP").isNotNull())
