@@ -106,10 +106,10 @@ def crash_parts(units: DataFrame, persons: DataFrame, charges: DataFrame, damage
 
 def crash_summary(units: DataFrame, persons: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
     """One row per non-NULL CRASH_ID in any extract, built from current units and persons."""
-    return summarizecrash_parts(crash_parts(units, persons, charges, damages))
+    return summarize_crash_parts(crash_parts(units, persons, charges, damages))
 
 
-def summarizecrash_parts(parts: DataFrame) -> DataFrame:
+def summarize_crash_parts(parts: DataFrame) -> DataFrame:
     """One summary row per non-NULL CRASH_ID from the unioned per-table contributions."""
     return parts.where(F.col("CRASH_ID").isNotNull()).groupBy("CRASH_ID").agg(
         F.min("crash_ts").alias("crash_ts"), _sum0("units").alias("units"),

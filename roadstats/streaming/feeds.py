@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from roadstats.functions.parsing import utc_date, utc_month
 from roadstats.functions.predicates import is_hit_and_run
-from roadstats.plans.domain import crash_parts, summarizecrash_parts
+from roadstats.plans.domain import crash_parts, summarize_crash_parts
 from roadstats.sources.tables import CHARGES, DAMAGES, PERSON_KEY, PERSONS, SCHEMAS, UNIT_KEY, UNITS
 from roadstats.streaming.store import BUCKET, bucket_of, path_exists, read_store, replace_buckets
 from roadstats.streaming.upsert import DEFAULT_BUCKETS, merge_distinct, merge_latest
@@ -34,10 +34,19 @@ def _source(spark: SparkSession, path: str, schema: StructType, max_files: int |
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, wait: bool, output_mode: str = "append") -> StreamingQuery:
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    if wait:
+def _run(stream: DataFrame, handler, checkpoint: str, wait: bool, output_mode: str = "append",
+         interval: str | None = None) -> StreamingQuery:
+    """Start ``stream`` through ``handler``.
+
+    Without ``interval`` the query processes everything delivered so far and
+    stops (and ``wait`` blocks until then); with an interval such as
+    ``"5 minutes"`` it keeps running and picks up new deliveries.
+    """
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.start()
+    if wait and not interval:
         query.awaitTermination()
     return query
 
@@ -73,7 +82,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, identity:
 
 def stream_distinct_rows(spark: SparkSession, source: str, name: str, table: str, checkpoint: str,
                          identity: list[str] | None = None, max_files: int | None = None,
-                         wait: bool = True) -> StreamingQuery:
+                         wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Stream extract ``name`` from ``source`` into the history ``table``, each distinct row once.
 
     ``identity`` is the set of columns that decides whether two rows are the
@@ -82,7 +91,8 @@ def stream_distinct_rows(spark: SparkSession, source: str, name: str, table: str
     schema = SCHEMAS[name]
     identity = identity or [f.name for f in schema.fields]
     return _run(_source(spark, source, schema, max_files),
-                lambda df, _id: append_new_rows(spark, df, table, identity), checkpoint, wait)
+                lambda df, _id: append_new_rows(spark, df, table, identity), checkpoint, wait,
+                interval=interval)
 
 
 def read_history(spark: SparkSession, table: str, name: str) -> DataFrame:
@@ -95,7 +105,7 @@ def read_history(spark: SparkSession, table: str, name: str) -> DataFrame:
 
 def stream_hit_and_run_daily(spark: SparkSession, source: str, table: str, checkpoint: str,
                              lateness: str = "730 days", max_files: int | None = None,
-                             wait: bool = True) -> StreamingQuery:
+                             wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Distinct hit-and-run unit keys per UTC crash day, kept current in ``table`` as units stream in.
 
     A streaming de-duplication on (day, unit key) feeds a running count per
@@ -124,7 +134,7 @@ def stream_hit_and_run_daily(spark: SparkSession, source: str, table: str, check
         finally:
             updates.unpersist()
 
-    return _run(counts, handle, checkpoint, wait, output_mode="update")
+    return _run(counts, handle, checkpoint, wait, output_mode="update", interval=interval)
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
@@ -146,7 +156,7 @@ def _wide(spark: SparkSession, sources: dict[str, str], max_files: int | None) -
 
 def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,
                          buckets: int = DEFAULT_BUCKETS, max_files: int | None = None,
-                         wait: bool = True) -> StreamingQuery:
+                         wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep ``<root>/summary`` equal to ``crash_summary`` of everything delivered so far.
 
     Units, persons, charges and damage notes stream in as one unioned
@@ -176,7 +186,7 @@ def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str
         finally:
             batch.unpersist()
 
-    return _run(_wide(spark, sources, max_files), handle, checkpoint, wait)
+    return _run(_wide(spark, sources, max_files), handle, checkpoint, wait, interval=interval)
 
 
 def refresh_summary(spark: SparkSession, paths: dict[str, str], summary: str, touched: list[int],
@@ -190,7 +200,7 @@ def refresh_summary(spark: SparkSession, paths: dict[str, str], summary: str, to
         return (read_store(spark, paths[name], SCHEMAS[name]).where(F.col(BUCKET).isin(touched))
                 .drop(BUCKET))
 
-    rows = summarizecrash_parts(crash_parts(part(UNITS), part(PERSONS), part(CHARGES), part(DAMAGES),
+    rows = summarize_crash_parts(crash_parts(part(UNITS), part(PERSONS), part(CHARGES), part(DAMAGES),
                                               current=True))
     replace_buckets(spark, rows.withColumn(BUCKET, bucket_of("CRASH_ID", buckets=buckets)), summary)
 
