@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadstats.functions.parsing import utc_date, utc_month
+from roadstats.functions.parsing import utc_date
 from roadstats.functions.predicates import is_hit_and_run
 from roadstats.plans.domain import crash_parts, summarize_crash_parts
 from roadstats.sources.tables import CHARGES, DAMAGES, PERSON_KEY, PERSONS, SCHEMAS, UNIT_KEY, UNITS
 from roadstats.streaming.store import BUCKET, bucket_of, path_exists, read_store, replace_buckets
 from roadstats.streaming.upsert import DEFAULT_BUCKETS, merge_distinct, merge_latest
 
-LOAD_MONTH = "load_month"
+LOAD_DAY = "load_day"
 
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -57,25 +57,27 @@ def _run(stream: DataFrame, handler, checkpoint: str, wait: bool, output_mode: s
 def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, identity: list[str]) -> None:
     """Append the rows of ``batch`` whose ``identity`` (NULL equal to NULL) the table lacks.
 
-    The history table is partitioned by the month of ``LOAD_TS``.  An exact
-    repeat shares its original's ``LOAD_TS``, so only the months present in
-    the batch are read back (partition pruning on a calendar-bounded list).
+    The history table is partitioned by the UTC day of ``LOAD_TS``.  An exact
+    repeat shares its original's ``LOAD_TS``, so only the days present in the
+    batch are read back (partition pruning on a calendar-bounded list), and
+    of those only the identity columns.  Deliveries arrive roughly in load
+    order, so a micro-batch touches a day or two of history.
     """
-    rows = batch.dropDuplicates(identity).withColumn(LOAD_MONTH, utc_month("LOAD_TS"))
+    rows = batch.dropDuplicates(identity).withColumn(LOAD_DAY, utc_date("LOAD_TS"))
     rows = rows.persist()
     try:
-        months = [r[0] for r in rows.select(LOAD_MONTH).distinct().collect()]
-        if not months:
+        days = [r[0] for r in rows.select(LOAD_DAY).distinct().collect()]
+        if not days:
             return
         if path_exists(spark, table):
             stored = (spark.read.schema(rows.schema).parquet(table)
-                      .where(F.col(LOAD_MONTH).isin(months)).select(LOAD_MONTH, *identity))
+                      .where(F.col(LOAD_DAY).isin(days)).select(LOAD_DAY, *identity))
             cond = reduce(lambda a, b: a & b,
-                          [rows[c].eqNullSafe(stored[c]) for c in [LOAD_MONTH, *identity]])
+                          [rows[c].eqNullSafe(stored[c]) for c in [LOAD_DAY, *identity]])
             rows_new = rows.join(stored, cond, "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy(LOAD_MONTH).parquet(table)
+        rows_new.write.mode("append").partitionBy(LOAD_DAY).parquet(table)
     finally:
         rows.unpersist()
 
