@@ -172,21 +172,20 @@ def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str
     paths = {n: f"{root}/{n}" for n in SUMMARY_TABLES}
 
     def handle(batch: DataFrame, _id: int) -> None:
-        batch = batch.persist()
-        try:
-            touched: set[int] = set()
-            for name in SUMMARY_TABLES:
-                rows = batch.where(F.col("_table") == name).select(*SCHEMAS[name].fieldNames())
-                if name == UNITS:
-                    touched |= set(merge_latest(spark, rows, paths[name], UNIT_KEY, buckets=buckets))
-                elif name == PERSONS:
-                    touched |= set(merge_latest(spark, rows, paths[name], PERSON_KEY, buckets=buckets))
-                else:
-                    touched |= set(merge_distinct(spark, rows, paths[name], buckets=buckets))
-            if touched:
-                refresh_summary(spark, paths, f"{root}/summary", sorted(touched), buckets)
-        finally:
-            batch.unpersist()
+        # No cache of the whole batch: the filter on the literal table tag
+        # removes the other union branches, so each merge scans only its
+        # own delivery files.
+        touched: set[int] = set()
+        for name in SUMMARY_TABLES:
+            rows = batch.where(F.col("_table") == name).select(*SCHEMAS[name].fieldNames())
+            if name == UNITS:
+                touched |= set(merge_latest(spark, rows, paths[name], UNIT_KEY, buckets=buckets))
+            elif name == PERSONS:
+                touched |= set(merge_latest(spark, rows, paths[name], PERSON_KEY, buckets=buckets))
+            else:
+                touched |= set(merge_distinct(spark, rows, paths[name], buckets=buckets))
+        if touched:
+            refresh_summary(spark, paths, f"{root}/summary", sorted(touched), buckets)
 
     return _run(_wide(spark, sources, max_files), handle, checkpoint, wait, interval=interval)
 
