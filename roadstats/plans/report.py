@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as q
@@ -61,23 +62,58 @@ def plan_report(analyses: Mapping[str, Mapping[str, int]] | None = None, fmt: st
     return planned
 
 
+# Columns of each extract that the ten analyses read.
+REPORT_COLUMNS = {
+    "units": ("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
+              "VEH_HNR_FL", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "TOT_INJRY_CNT", "DEATH_CNT"),
+    "persons": ("CRASH_ID", "UNIT_NBR", "PRSN_TYPE_ID", "PRSN_GNDR_ID", "PRSN_ETHNICITY_ID", "PRSN_AIRBAG_ID",
+                "PRSN_ALC_RSLT_ID", "DEATH_CNT", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP"),
+    "charges": ("CRASH_ID", "UNIT_NBR", "CHARGE"),
+    "damages": ("CRASH_ID", "DAMAGED_PROPERTY"),
+}
+
+
+def _cached_inputs(tables: CrashTables) -> tuple[CrashTables, list[DataFrame]]:
+    """Each extract pruned to the report's columns, persisted and materialised once."""
+    frames = {name: getattr(tables, name).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+              for name, cols in REPORT_COLUMNS.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        list(pool.map(lambda frame: frame.count(), frames.values()))
+    cached = CrashTables(frames["units"], frames["persons"], frames["charges"], frames["damages"],
+                         tables.endorsements, tables.restrictions)
+    return cached, list(frames.values())
+
+
 def run_report(spark: SparkSession, tables: CrashTables, destination: str, fmt: str = "csv",
-               analyses: Mapping[str, Mapping[str, int]] | None = None, parallel: int = 4) -> DataFrame:
+               analyses: Mapping[str, Mapping[str, int]] | None = None, parallel: int = 4,
+               cache_inputs: bool = True) -> DataFrame:
     """Write each chosen analysis to ``destination/<name>``; one row per analysis with rows written.
 
-    The analyses are independent, so up to ``parallel`` of them are
-    submitted at once from driver threads; Spark schedules their jobs side
-    by side, which keeps executors busy while small result stages finish.
+    With ``cache_inputs`` each extract is read from storage once per run:
+    it is pruned to the columns the analyses use, persisted (memory, then
+    local disk) and released when the run ends; a lost executor's blocks
+    are recomputed from the source.  For inputs far beyond the cluster's
+    memory and local disk, pass False and every analysis streams its own
+    pruned scan instead.  The analyses are independent, so up to
+    ``parallel`` of them are submitted at once from driver threads and
+    Spark schedules their jobs side by side.
     """
     planned = plan_report(analyses, fmt)
+    held: list[DataFrame] = []
+    if cache_inputs:
+        tables, held = _cached_inputs(tables)
 
     def run(name: str) -> tuple[str, int]:
         path = f"{destination.rstrip('/')}/{name}"
         write_result(ANALYSES[name][0](tables, **planned[name]), path, fmt)
         return name, read_result(spark, path, fmt).count()
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        written = list(pool.map(run, planned))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            written = list(pool.map(run, planned))
+    finally:
+        for frame in held:
+            frame.unpersist()
     return spark.createDataFrame(written, "analysis string, rows_written bigint")
 
 
