@@ -249,13 +249,15 @@ def _style_ethnicity_pairs(units: DataFrame, persons: DataFrame, ignore_case: bo
         value = F.upper(column) if ignore_case else F.col(column)
         return outside(value, NO_CATEGORY)
 
-    styles = units.where(keep("VEH_BODY_STYL_ID")).groupBy(*KEY, "VEH_BODY_STYL_ID").agg(
-        F.count(F.lit(1)).alias("_nu"))
+    # Persons collapse to one row per (unit key, ethnicity) with a count, so a
+    # unit key repeated on both sides joins at most (distinct ethnicities)
+    # rows per unit row instead of multiplying the two repeat counts.
+    styles = units.where(keep("VEH_BODY_STYL_ID")).select(*KEY, "VEH_BODY_STYL_ID")
     ethnicities = persons.where(keep("PRSN_ETHNICITY_ID")).groupBy(*KEY, "PRSN_ETHNICITY_ID").agg(
         F.count(F.lit(1)).alias("_np"))
     return (styles.join(ethnicities, KEY)
             .groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
-            .agg(F.sum(F.col("_nu") * F.col("_np")).alias("count_of_ethnicity")))
+            .agg(F.sum("_np").alias("count_of_ethnicity")))
 
 
 def top_ethnicity_by_body_style(units: DataFrame, persons: DataFrame) -> DataFrame:
