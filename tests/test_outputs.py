@@ -135,3 +135,12 @@ def test_crash_rows_of_any_extract(spark):
     persons = read_table(spark, data_folder("sf0.001"), "crash_persons")
     first = persons.agg(F.min("CRASH_ID")).first()[0]
     assert crash_rows(persons, first).count() == persons.where(F.col("CRASH_ID") == first).count()
+
+
+def test_preview_rows_come_from_the_table(spark):
+    from roadstats import jobs
+    units = read_table(spark, data_folder("sf0.001"), "crash_units")
+    preview = jobs.unit_preview(spark, data_folder("sf0.001"))
+    assert preview.columns == units.columns
+    assert preview.count() == 5
+    assert preview.exceptAll(units).count() == 0
