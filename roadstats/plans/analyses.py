@@ -171,8 +171,14 @@ def licence_state_counts(persons: DataFrame, n: int = 1) -> DataFrame:
     return top_k_with_ties(counted, "count_state_wise", _int(n, "n"), "state_rank")
 
 
-def top_licence_states(persons: DataFrame, n: int = 1) -> DataFrame:
-    """States ranked ``n`` or better by person rows, labels trimmed after ranking."""
+def top_licence_states(persons: DataFrame, n: int = 1, as_asked: bool = False) -> DataFrame:
+    """States ranked ``n`` or better by person rows, labels trimmed after ranking.
+
+    With ``as_asked`` the states are ranked by crashes with no female
+    primary person instead (``female_free_crash_states``), same column.
+    """
+    if as_asked:
+        return female_free_crash_states(persons, n).select("top_state_in_acc_otherthanfemale")
     return licence_state_counts(persons, n).select(
         F.trim("DRVR_LIC_STATE_ID").alias("top_state_in_acc_otherthanfemale"))
 
@@ -333,8 +339,15 @@ def insurance_charges(charges: DataFrame) -> DataFrame:
     return charges.where(is_insurance_charge()).select(*KEY)
 
 
-def severe_damage_crashes(damages: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
-    """As coded: keep a severe unit when some insurance charge differs in CRASH_ID and in UNIT_NBR."""
+def severe_damage_crashes(damages: DataFrame, units: DataFrame, charges: DataFrame,
+                          as_asked: bool = False) -> DataFrame:
+    """As coded: keep a severe unit when some insurance charge differs in CRASH_ID and in UNIT_NBR.
+
+    With ``as_asked`` the charge must be on the unit itself
+    (``insured_severe_damage_crashes``).
+    """
+    if as_asked:
+        return insured_severe_damage_crashes(damages, units, charges)
     severe = severe_units_without_property_damage(units, damages)
     kept = semi_join_all_keys_differ(severe, insurance_charges(charges), "CRASH_ID", "UNIT_NBR")
     return kept.agg(F.count_distinct("CRASH_ID").alias("count_analyze_crash_data"))
@@ -392,12 +405,17 @@ def _top_makes(pairs: DataFrame, n: int) -> DataFrame:
     return top_k_with_ties(pairs, "_pairs", _int(n, "n"), "_rank").select("VEH_MAKE_ID")
 
 
-def speeding_makes(units: DataFrame, charges: DataFrame, persons: DataFrame, n: int = 5) -> DataFrame:
+def speeding_makes(units: DataFrame, charges: DataFrame, persons: DataFrame, n: int = 5,
+                   as_asked: bool = False) -> DataFrame:
     """As coded: makes ranked ``n`` or better among speeding units with common colours and states.
 
     Licensed means a licence *state* other than NA and UNLICENSED, and the
-    frequent plate states are counted over unit rows.
+    frequent plate states are counted over unit rows.  With ``as_asked``
+    licence *types* decide and offence states are ranked by charges
+    (``licensed_speeding_makes``).
     """
+    if as_asked:
+        return licensed_speeding_makes(units, charges, persons, n)
     kept = frequent_colour_state_units(units)
     speeding = charges.where(is_speeding())
     licensed = persons.where(outside("DRVR_LIC_STATE_ID", NO_LICENCE_STATE))

@@ -198,3 +198,15 @@ def test_answers_do_not_depend_on_partitioning(spark):
     shuffled = sorted(tuple(r) for r in q.top_ethnicity_by_body_style(
         units.repartition(7), persons.orderBy(F.rand(3)).repartition(3)).collect())
     assert base == shuffled
+
+
+def test_as_asked_switches_match_the_dedicated_functions(spark):
+    from tests.conftest import data_folder
+    from roadstats.sources.tables import read_tables
+    t = read_tables(spark, data_folder("sf0.001"))
+    assert (sorted(q.top_licence_states(t.persons, as_asked=True).collect())
+            == sorted(r[:1] for r in q.female_free_crash_states(t.persons).collect()))
+    assert (q.severe_damage_crashes(t.damages, t.units, t.charges, as_asked=True).collect()
+            == q.insured_severe_damage_crashes(t.damages, t.units, t.charges).collect())
+    assert (sorted(q.speeding_makes(t.units, t.charges, t.persons, as_asked=True).collect())
+            == sorted(q.licensed_speeding_makes(t.units, t.charges, t.persons).collect()))
