@@ -64,11 +64,15 @@ def semi_join_all_keys_differ(left: DataFrame, right: DataFrame, first: str, sec
     pairs = (right.where(F.col(first).isNotNull() & F.col(second).isNotNull())
              .select(F.col(first).alias("_a"), F.col(second).alias("_b")))
     anchor = pairs.agg(F.min(F.struct("_a", "_b")).alias("p")).scalar()
-    diff_a = F.col("_a") != anchor.getField("_a")
-    diff_b = F.col("_b") != anchor.getField("_b")
+    # The comparisons with the anchor sit in a projection, not inside the
+    # aggregate functions, so inputs built from non-deterministic plans
+    # (a round-robin repartition, say) are accepted too.
+    flagged = pairs.select("_a", "_b", (F.col("_a") != anchor.getField("_a")).alias("_da"),
+                           (F.col("_b") != anchor.getField("_b")).alias("_db"))
+    diff_a, diff_b = F.col("_da"), F.col("_db")
     ab = F.struct("_a", "_b")
     ba = F.struct("_b", "_a")
-    candidates = pairs.agg(
+    candidates = flagged.agg(
         F.min(ab).alias("w0"),
         F.min(F.when(diff_a, ba)).alias("w1"), F.max(F.when(diff_a, ba)).alias("w2"),
         F.min(F.when(diff_b, ab)).alias("w3"), F.max(F.when(diff_b, ab)).alias("w4"),
