@@ -25,6 +25,9 @@ from roadstats.streaming.store import BUCKET, bucket_of, path_exists, read_store
 from roadstats.streaming.upsert import DEFAULT_BUCKETS, merge_distinct, merge_latest
 
 LOAD_DAY = "load_day"
+# Delivery files per micro-batch, per source: bounds the work of one batch
+# during a backfill of many deliveries.
+MAX_FILES_PER_BATCH = 64
 
 
 def _source(spark: SparkSession, path: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -83,7 +86,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, identity:
 
 
 def stream_distinct_rows(spark: SparkSession, source: str, name: str, table: str, checkpoint: str,
-                         identity: list[str] | None = None, max_files: int | None = None,
+                         identity: list[str] | None = None, max_files: int | None = MAX_FILES_PER_BATCH,
                          wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Stream extract ``name`` from ``source`` into the history ``table``, each distinct row once.
 
@@ -106,7 +109,7 @@ def read_history(spark: SparkSession, table: str, name: str) -> DataFrame:
 # Running hit-and-run counts per crash day
 
 def stream_hit_and_run_daily(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             lateness: str = "730 days", max_files: int | None = None,
+                             lateness: str = "730 days", max_files: int | None = MAX_FILES_PER_BATCH,
                              wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Distinct hit-and-run unit keys per UTC crash day, kept current in ``table`` as units stream in.
 
@@ -157,7 +160,7 @@ def _wide(spark: SparkSession, sources: dict[str, str], max_files: int | None) -
 
 
 def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str, checkpoint: str,
-                         buckets: int = DEFAULT_BUCKETS, max_files: int | None = None,
+                         buckets: int = DEFAULT_BUCKETS, max_files: int | None = MAX_FILES_PER_BATCH,
                          wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Keep ``<root>/summary`` equal to ``crash_summary`` of everything delivered so far.
 
