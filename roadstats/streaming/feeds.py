@@ -109,20 +109,21 @@ def read_history(spark: SparkSession, table: str, name: str) -> DataFrame:
 # Running hit-and-run counts per crash day
 
 def stream_hit_and_run_daily(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             lateness: str = "730 days", max_files: int | None = MAX_FILES_PER_BATCH,
+                             max_files: int | None = MAX_FILES_PER_BATCH,
                              wait: bool = True, interval: str | None = None) -> StreamingQuery:
     """Distinct hit-and-run unit keys per UTC crash day, kept current in ``table`` as units stream in.
 
     A streaming de-duplication on (day, unit key) feeds a running count per
-    day.  The watermark on ``CRASH_TS`` lets state for a day go once crashes
-    more than ``lateness`` newer have been seen; rows may arrive that late
-    and still count.  Each micro-batch emits only the days whose counts
-    changed, and those rows replace the stored rows of their year.
+    day; each micro-batch emits only the days whose counts changed, and those
+    rows replace the stored rows of their year.  No watermark is set, so a
+    delivery however late still counts and a repeat never counts twice; the
+    price is state holding one entry per distinct hit-and-run unit key (a
+    small share of all units) plus one counter per day, kept in the state
+    store (RocksDB with ``build_session``) and checkpointed incrementally.
     """
     units = _source(spark, source, SCHEMAS[UNITS], max_files)
     counts = (units.where(is_hit_and_run())
-              .withColumn("crash_day", utc_date("CRASH_TS"))
-              .withWatermark("CRASH_TS", lateness)
+              .select(utc_date("CRASH_TS").alias("crash_day"), "CRASH_ID", "UNIT_NBR")
               .dropDuplicates(["crash_day", "CRASH_ID", "UNIT_NBR"])
               .groupBy("crash_day").agg(F.count(F.lit(1)).alias("hit_and_run_units")))
     schema = StructType().add("crash_day", "date").add("hit_and_run_units", "long")

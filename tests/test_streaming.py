@@ -117,3 +117,19 @@ def test_daily_hit_and_run_counts_across_restarts(spark, scratch):
     expected = (units.where(F.col("VEH_HNR_FL") == "Y").select(utc_date("CRASH_TS").alias("crash_day"), *UNIT_KEY)
                 .distinct().groupBy("crash_day").agg(F.count(F.lit(1)).alias("hit_and_run_units")))
     assert rows(got.toPandas()) == rows(expected.toPandas())
+
+
+def test_daily_counts_take_very_late_rows_once(spark, scratch):
+    schema = SCHEMAS["crash_units"]
+
+    def delivery(crash_id, ts, name):
+        row = {"CRASH_ID": crash_id, "UNIT_NBR": 1, "VEH_HNR_FL": "Y", "CRASH_TS": ts, "LOAD_TS": ts}
+        spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields)], schema).write.parquet(
+            f"{scratch}/landing/{name}")
+        feeds.stream_hit_and_run_daily(spark, f"{scratch}/landing/*", f"{scratch}/daily", f"{scratch}/ck")
+
+    delivery(1, datetime.datetime(2024, 12, 1), "a")
+    delivery(2, datetime.datetime(2019, 1, 1), "b")  # years older than anything seen so far
+    delivery(2, datetime.datetime(2019, 1, 1), "c")  # an exact repeat of it
+    got = sorted(tuple(r) for r in feeds.read_daily(spark, f"{scratch}/daily").collect())
+    assert got == [(datetime.date(2019, 1, 1), 1), (datetime.date(2024, 12, 1), 1)]
