@@ -35,7 +35,7 @@ def _global_count(df: DataFrame, name: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Q1: crashes where male deaths add up to more than N
+# Crashes where male deaths add up to more than N
 
 def male_deaths_per_crash(persons: DataFrame) -> DataFrame:
     """Summed DEATH_CNT of fatal male primary persons per crash (gender trimmed, exact MALE)."""
@@ -69,7 +69,7 @@ GROUP BY CRASH_ID HAVING sum(DEATH_CNT) > 2
 
 
 # ---------------------------------------------------------------------------
-# Q2: two-wheelers
+# Two-wheelers
 
 def two_wheeler_count(units: DataFrame) -> DataFrame:
     """Unit rows whose upper-cased body style contains MOTORCYCLE, every row counted."""
@@ -83,7 +83,7 @@ WHERE upper(VEH_BODY_STYL_ID) LIKE '%MOTORCYCLE%'
 
 
 # ---------------------------------------------------------------------------
-# Q3: top makes of passenger cars whose driver died without airbag deployment
+# Top makes of passenger cars whose driver died without airbag deployment
 
 def fatal_no_airbag_make_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per make, pairs of (fatal driver without airbag, passenger-car unit row) on the unit key."""
@@ -128,7 +128,7 @@ QUALIFY make_rank <= 5
 
 
 # ---------------------------------------------------------------------------
-# Q4: hit-and-run vehicles with a licensed driver
+# Hit-and-run vehicles with a licensed driver
 
 def _licensed_drivers(persons: DataFrame) -> DataFrame:
     # Upper-cased but untrimmed type: 'driver' counts, ' DRIVER ' does not.
@@ -162,7 +162,7 @@ LICENSED_HIT_AND_RUN_VINS_SQL = (
 
 
 # ---------------------------------------------------------------------------
-# Q5: licence states, as coded and as asked
+# Licence states, as coded and as asked
 
 def licence_state_counts(persons: DataFrame, n: int = 1) -> DataFrame:
     """Rows per licence state as stored, ranked; the gender test keeps every non-NULL gender."""
@@ -219,7 +219,7 @@ SELECT top_state_in_acc_otherthanfemale, crashes FROM (
 
 
 # ---------------------------------------------------------------------------
-# Q6: makes ranked by injuries plus deaths
+# Makes ranked by injuries plus deaths
 
 def make_casualty_ranks(units: DataFrame) -> DataFrame:
     """Every make (NULL included) with its total injuries plus deaths and its rank."""
@@ -248,7 +248,7 @@ CASUALTY_RANK_MAKES_SQL = (f"SELECT VEH_MAKE_ID AS VEH_MAKE_ID_largest_injuries
 
 
 # ---------------------------------------------------------------------------
-# Q7: most frequent ethnicity per body style
+# Most frequent ethnicity per body style
 
 def _style_ethnicity_pairs(units: DataFrame, persons: DataFrame, ignore_case: bool) -> DataFrame:
     def keep(column: str):
@@ -295,7 +295,7 @@ ETHNICITY_BY_BODY_STYLE_IGNORE_CASE_SQL = (
 
 
 # ---------------------------------------------------------------------------
-# Q8: ZIP codes of alcohol-positive drivers in passenger cars
+# ZIP codes of alcohol-positive drivers in passenger cars
 
 def alcohol_crash_zips(persons: DataFrame, units: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` driver ZIPs (as stored) by pairs of positive-alcohol persons and passenger cars."""
@@ -316,7 +316,7 @@ ORDER BY n DESC, DRVR_ZIP ASC LIMIT 5
 
 
 # ---------------------------------------------------------------------------
-# Q9: severe damage, no property damage, insurance charge
+# Severe damage, no property damage, insurance charge
 
 def damaged_crashes(damages: DataFrame) -> DataFrame:
     """Distinct non-NULL CRASH_IDs with a damage note that means property was damaged."""
@@ -389,7 +389,7 @@ FROM severe s WHERE EXISTS (SELECT 1 FROM insured i
 
 
 # ---------------------------------------------------------------------------
-# Q10: makes among speeding units in common colours and states
+# Makes among speeding units in common colours and states
 
 def frequent_colour_state_units(units: DataFrame, k: int = 10, m: int = 25) -> DataFrame:
     """Unit rows whose colour ranks ``k`` or better and plate state ``m`` or better, ties kept."""
