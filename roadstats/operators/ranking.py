@@ -73,25 +73,21 @@ def frequent_values_by_column(df: DataFrame, limits: dict[str, int],
                               exclude: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """``frequent_values`` for several columns from one scan of ``df``.
 
-    Grouping sets count every column's values in a single aggregation, and
-    one window partitioned by the grouping set ranks each column on its
-    own.  Returns, per column, the frame of its kept values.
+    Grouping sets count every column's values in a single aggregation; each
+    column then ranks its own grouping set's rows by its own count.  Returns,
+    per column, the frame of its kept values.
     """
     columns = list(limits)
     counted = (df.groupingSets([[c] for c in columns], *columns)
                .agg(*[F.count(c).alias(f"_n_{c}") for c in columns], F.grouping_id().alias("_set")))
-    value = F.coalesce(*[F.col(c) for c in columns])
-    measure = F.greatest(*[F.col(f"_n_{c}") for c in columns])
-    labelled = counted.select("_set", value.alias("_value"), measure.alias("_n"))
-    kept = labelled.where(F.col("_value").isNotNull() & ~F.col("_value").isin(*exclude))
-    ranked = with_rank(kept, "_n", "_rank", partition_by=["_set"])
     out = {}
     for position, column in enumerate(columns):
         # grouping_id has a 0 bit for each column in the set, 1 for the others.
         set_id = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - position))
-        k = _positive_int(limits[column], column)
-        out[column] = (ranked.where((F.col("_set") == set_id) & (F.col("_rank") <= k))
-                       .select(F.col("_value").cast(df.schema[column].dataType).alias(column)))
+        own = (counted.where((F.col("_set") == set_id) & F.col(column).isNotNull()
+                             & ~F.col(column).isin(*exclude))
+               .select(column, F.col(f"_n_{column}").alias("_n")))
+        out[column] = top_k_with_ties(own, "_n", _positive_int(limits[column], column), "_rank").select(column)
     return out
 
 

@@ -210,3 +210,15 @@ def test_as_asked_switches_match_the_dedicated_functions(spark):
             == q.insured_severe_damage_crashes(t.damages, t.units, t.charges).collect())
     assert (sorted(q.speeding_makes(t.units, t.charges, t.persons, as_asked=True).collect())
             == sorted(q.licensed_speeding_makes(t.units, t.charges, t.persons).collect()))
+
+
+def test_frequent_values_from_one_scan_match_separate_scans(spark):
+    from roadstats.operators.ranking import frequent_values, frequent_values_by_column
+    rows = ([("BLK", "TX")] * 5 + [("WHI", "TX")] * 3 + [("RED", "OK")] * 3 + [("NA", "NA")] * 9
+            + [(None, "LA")] * 4 + [("BLU", None)] * 2)
+    df = spark.createDataFrame(rows, "c string, s string")
+    both = frequent_values_by_column(df, {"c": 2, "s": 1}, exclude=("NA",))
+    for column, k in (("c", 2), ("s", 1)):
+        expected = sorted(r[0] for r in frequent_values(df, column, k, exclude=("NA",)).collect())
+        assert sorted(r[0] for r in both[column].collect()) == expected
+    assert sorted(r[0] for r in both["c"].collect()) == ["BLK", "RED", "WHI"]
