@@ -24,7 +24,7 @@ from roadstats.sources.tables import CHARGES, DAMAGES, PERSON_KEY, PERSONS, SCHE
 from roadstats.streaming.store import BUCKET, bucket_of, path_exists, read_store, replace_buckets
 from roadstats.streaming.upsert import DEFAULT_BUCKETS, merge_distinct, merge_latest
 
-LOAD_DAY = "load_day"
+LOAD_WEEK = "load_week"
 # Delivery files per micro-batch, per source: bounds the work of one batch
 # during a backfill of many deliveries.
 MAX_FILES_PER_BATCH = 64
@@ -60,27 +60,32 @@ def _run(stream: DataFrame, handler, checkpoint: str, wait: bool, output_mode: s
 def append_new_rows(spark: SparkSession, batch: DataFrame, table: str, identity: list[str]) -> None:
     """Append the rows of ``batch`` whose ``identity`` (NULL equal to NULL) the table lacks.
 
-    The history table is partitioned by the UTC day of ``LOAD_TS``.  An exact
-    repeat shares its original's ``LOAD_TS``, so only the days present in the
-    batch are read back (partition pruning on a calendar-bounded list), and
-    of those only the identity columns.  Deliveries arrive roughly in load
-    order, so a micro-batch touches a day or two of history.
+    The history table is partitioned by the UTC week (its Monday) of
+    ``LOAD_TS``.  An exact repeat shares its original's ``LOAD_TS``, so only
+    the weeks present in the batch are read back (partition pruning on a
+    calendar-bounded list), and of those only the identity columns.
+    Deliveries arrive roughly in load order, so a micro-batch touches a week
+    or two of history: a few GB of identity columns even for a feed of
+    100 TB, while the table keeps few enough partitions for small feeds.
     """
-    rows = batch.dropDuplicates(identity).withColumn(LOAD_DAY, utc_date("LOAD_TS"))
+    rows = batch.dropDuplicates(identity).withColumn(LOAD_WEEK, F.date_trunc("week", utc_date("LOAD_TS"))
+                                                     .cast("date"))
     rows = rows.persist()
     try:
-        days = [r[0] for r in rows.select(LOAD_DAY).distinct().collect()]
-        if not days:
+        weeks = [r[0] for r in rows.select(LOAD_WEEK).distinct().collect()]
+        if not weeks:
             return
         if path_exists(spark, table):
             stored = (spark.read.schema(rows.schema).parquet(table)
-                      .where(F.col(LOAD_DAY).isin(days)).select(LOAD_DAY, *identity))
+                      .where(F.col(LOAD_WEEK).isin(weeks)).select(LOAD_WEEK, *identity))
             cond = reduce(lambda a, b: a & b,
-                          [rows[c].eqNullSafe(stored[c]) for c in [LOAD_DAY, *identity]])
+                          [rows[c].eqNullSafe(stored[c]) for c in [LOAD_WEEK, *identity]])
             rows_new = rows.join(stored, cond, "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy(LOAD_DAY).parquet(table)
+        # Rebalancing on the week writes each week's rows from few tasks (few
+        # files) and lets adaptive execution split a week that is large.
+        rows_new.hint("rebalance", LOAD_WEEK).write.mode("append").partitionBy(LOAD_WEEK).parquet(table)
     finally:
         rows.unpersist()
 
