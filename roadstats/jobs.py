@@ -375,3 +375,7 @@ def crash_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     return m.unit_version_changes(_t(spark, folder, UNITS))
+
+
+def crash_severity_index(spark: SparkSession, folder: str) -> DataFrame:
+    return m.crash_severity_index(_t(spark, folder, UNITS), _t(spark, folder, PERSONS))

@@ -498,3 +498,58 @@ reach(x, y) AS (SELECT x, y FROM link UNION SELECT r.x, l.y FROM reach r JOIN li
 SELECT x AS CRASH_ID, min(y) AS cluster_id, count(*)::BIGINT AS cluster_size
 FROM reach GROUP BY x HAVING count(*) >= 2
 """
+
+
+# Injury severity levels, least to most severe; other labels (UNKNOWN, NULL) carry no level.
+SEVERITY_LEVELS = ("NOT INJURED", "POSSIBLE INJURY", "NON-INCAPACITATING INJURY",
+                   "SUSPECTED SERIOUS INJURY", "KILLED")
+
+
+def severity_level(severity: str = "PRSN_INJRY_SEV_ID") -> Column:
+    """1 (not injured) to 5 (killed) for the trimmed, upper-cased label; NULL when unknown."""
+    position = F.array_position(F.array(*[F.lit(v) for v in SEVERITY_LEVELS]), label(severity))
+    return F.when(position > 0, position.cast("int"))
+
+
+def crash_severity_index(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per crash with current persons or units: the worst known injury and who was hurt.
+
+    worst_injury is the most severe known label among the crash's current
+    persons (NULL when none is known); injured_persons counts levels above
+    NOT INJURED and killed_persons those KILLED; units counts current unit
+    keys.  The two sides are unioned and aggregated once on CRASH_ID.
+    """
+    zero = F.lit(0).cast("long")
+    per_person = current_persons(persons).select(
+        "CRASH_ID", severity_level().alias("_level"), F.lit(1).cast("long").alias("_persons"),
+        zero.alias("_units"))
+    per_unit = current_units(units).select(
+        "CRASH_ID", F.lit(None).cast("int").alias("_level"), zero.alias("_persons"),
+        F.lit(1).cast("long").alias("_units"))
+    per_crash = per_person.unionByName(per_unit).where(F.col("CRASH_ID").isNotNull()).groupBy("CRASH_ID").agg(
+        F.max("_level").alias("_worst"), _sum0("_persons").alias("persons"),
+        _count_if(F.col("_level") >= 2).alias("injured_persons"),
+        _count_if(F.col("_level") == 5).alias("killed_persons"), _sum0("_units").alias("units"))
+    levels = F.array(*[F.lit(v) for v in SEVERITY_LEVELS])
+    worst = F.when(F.col("_worst").isNotNull(), F.element_at(levels, F.col("_worst")))
+    return per_crash.select("CRASH_ID", worst.alias("worst_injury"),
+                            "persons", "injured_persons", "killed_persons", "units")
+
+
+CRASH_SEVERITY_INDEX_SQL = f"""
+WITH p AS (SELECT CRASH_ID, list_position(['NOT INJURED', 'POSSIBLE INJURY', 'NON-INCAPACITATING INJURY',
+                                           'SUSPECTED SERIOUS INJURY', 'KILLED'],
+                                          upper(trim(PRSN_INJRY_SEV_ID))) AS lvl
+           FROM {_CUR_PERSONS}),
+pc AS (SELECT CRASH_ID, max(lvl) AS worst, count(*) AS persons, count(*) FILTER (WHERE lvl >= 2) AS injured,
+              count(*) FILTER (WHERE lvl = 5) AS killed FROM p GROUP BY 1),
+uc AS (SELECT CRASH_ID, count(*) AS units FROM {_CUR_UNITS} GROUP BY 1),
+ids AS (SELECT CRASH_ID FROM pc UNION SELECT CRASH_ID FROM uc)
+SELECT ids.CRASH_ID,
+       ['NOT INJURED', 'POSSIBLE INJURY', 'NON-INCAPACITATING INJURY', 'SUSPECTED SERIOUS INJURY', 'KILLED'][pc.worst]
+         AS worst_injury,
+       coalesce(pc.persons, 0)::BIGINT AS persons, coalesce(pc.injured, 0)::BIGINT AS injured_persons,
+       coalesce(pc.killed, 0)::BIGINT AS killed_persons, coalesce(uc.units, 0)::BIGINT AS units
+FROM ids LEFT JOIN pc USING (CRASH_ID) LEFT JOIN uc USING (CRASH_ID)
+WHERE ids.CRASH_ID IS NOT NULL
+"""
