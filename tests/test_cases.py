@@ -222,3 +222,21 @@ def test_frequent_values_from_one_scan_match_separate_scans(spark):
         expected = sorted(r[0] for r in frequent_values(df, column, k, exclude=("NA",)).collect())
         assert sorted(r[0] for r in both[column].collect()) == expected
     assert sorted(r[0] for r in both["c"].collect()) == ["BLK", "RED", "WHI"]
+
+
+def test_crash_severity_index_levels(spark):
+    from roadstats.plans.domain import crash_severity_index
+    import datetime
+    t0, t1 = datetime.datetime(2020, 1, 1), datetime.datetime(2020, 2, 1)
+    persons = make(spark, P, [
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_INJRY_SEV_ID": "UNKNOWN", "LOAD_TS": t0},
+        {"CRASH_ID": 1, "UNIT_NBR": 1, "PRSN_NBR": 2, "PRSN_INJRY_SEV_ID": None, "LOAD_TS": t0},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 1, "PRSN_INJRY_SEV_ID": " possible injury ", "LOAD_TS": t0},
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 2, "PRSN_INJRY_SEV_ID": "KILLED", "LOAD_TS": t0},
+        # a later delivery corrects person (2, 1, 2): only the latest version counts
+        {"CRASH_ID": 2, "UNIT_NBR": 1, "PRSN_NBR": 2, "PRSN_INJRY_SEV_ID": "NOT INJURED", "LOAD_TS": t1},
+    ])
+    units = make(spark, U, [{"CRASH_ID": 2, "UNIT_NBR": 1, "LOAD_TS": t0},
+                            {"CRASH_ID": 3, "UNIT_NBR": 1, "LOAD_TS": t0}])
+    got = sorted(tuple(r) for r in crash_severity_index(units, persons).collect())
+    assert got == [(1, None, 2, 0, 0, 0), (2, "POSSIBLE INJURY", 2, 1, 0, 1), (3, None, 0, 0, 0, 1)]
