@@ -10,6 +10,7 @@ finds its rows already present and adds nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,15 +185,17 @@ def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str
         # No cache of the whole batch: the filter on the literal table tag
         # removes the other union branches, so each merge scans only its
         # own delivery files.
-        touched: set[int] = set()
-        for name in SUMMARY_TABLES:
+        def merge(name: str) -> list[int]:
             rows = batch.where(F.col("_table") == name).select(*SCHEMAS[name].fieldNames())
             if name == UNITS:
-                touched |= set(merge_latest(spark, rows, paths[name], UNIT_KEY, buckets=buckets))
-            elif name == PERSONS:
-                touched |= set(merge_latest(spark, rows, paths[name], PERSON_KEY, buckets=buckets))
-            else:
-                touched |= set(merge_distinct(spark, rows, paths[name], buckets=buckets))
+                return merge_latest(spark, rows, paths[name], UNIT_KEY, buckets=buckets)
+            if name == PERSONS:
+                return merge_latest(spark, rows, paths[name], PERSON_KEY, buckets=buckets)
+            return merge_distinct(spark, rows, paths[name], buckets=buckets)
+
+        # The four stores are independent, so their merges run side by side.
+        with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
+            touched = set().union(*pool.map(merge, SUMMARY_TABLES))
         if touched:
             refresh_summary(spark, paths, f"{root}/summary", sorted(touched), buckets)
 
