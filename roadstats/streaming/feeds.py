@@ -195,23 +195,27 @@ def stream_crash_summary(spark: SparkSession, sources: dict[str, str], root: str
 
         # The four stores are independent, so their merges run side by side.
         with ThreadPoolExecutor(max_workers=len(SUMMARY_TABLES)) as pool:
-            touched = set().union(*pool.map(merge, SUMMARY_TABLES))
-        if touched:
-            refresh_summary(spark, paths, f"{root}/summary", sorted(touched), buckets)
+            results = list(pool.map(merge, SUMMARY_TABLES))
+        if any(r is None for r in results):
+            refresh_summary(spark, paths, f"{root}/summary", None, buckets)
+        elif any(results):
+            refresh_summary(spark, paths, f"{root}/summary", sorted(set().union(*results)), buckets)
 
     return _run(_wide(spark, sources, max_files), handle, checkpoint, wait, interval=interval)
 
 
-def refresh_summary(spark: SparkSession, paths: dict[str, str], summary: str, touched: list[int],
+def refresh_summary(spark: SparkSession, paths: dict[str, str], summary: str, touched: list[int] | None,
                     buckets: int = DEFAULT_BUCKETS) -> None:
-    """Recompute the summary rows of the ``touched`` buckets from the stores and swap them in.
+    """Recompute the summary rows of the ``touched`` buckets (None: all) from the stores and swap them in.
 
     A bucket's summary depends only on the same bucket of each store, so
     the work is proportional to the touched buckets, not to the tables.
     """
     def part(name: str) -> DataFrame:
-        return (read_store(spark, paths[name], SCHEMAS[name]).where(F.col(BUCKET).isin(touched))
-                .drop(BUCKET))
+        rows = read_store(spark, paths[name], SCHEMAS[name])
+        if touched is not None:
+            rows = rows.where(F.col(BUCKET).isin(touched))
+        return rows.drop(BUCKET)
 
     rows = summarize_crash_parts(crash_parts(part(UNITS), part(PERSONS), part(CHARGES), part(DAMAGES),
                                               current=True))

@@ -14,46 +14,39 @@ DEFAULT_BUCKETS = 64
 
 def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, key: list[str] | tuple[str, ...],
                  order_col: str = "LOAD_TS", bucket_key: str = "CRASH_ID",
-                 buckets: int = DEFAULT_BUCKETS) -> list[int]:
+                 buckets: int = DEFAULT_BUCKETS) -> list[int] | None:
     """Merge ``delivery`` into the current table at ``path``: one row per key, greatest ``order_col``.
 
     New keys are inserted and older stored versions replaced; a delivered
     version older than the stored one changes nothing, and so do exact
     repeats, so deliveries may arrive in any order and be replayed.  Only
     the hash buckets of the delivered keys are read and rewritten.
-    Returns the touched buckets.
+    Returns the touched buckets, or None when the store was created by this
+    delivery (every bucket is new).
     """
-    incoming = delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets))
-    incoming = latest_per_key(incoming, list(key) + [BUCKET], order_col).persist()
-    try:
-        touched = touched_buckets(incoming)
-        if not touched:
-            return []
-        if path_exists(spark, path):
-            stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
-            merged = latest_per_key(stored.unionByName(incoming), list(key) + [BUCKET], order_col)
-        else:
-            merged = incoming
-        replace_buckets(spark, merged, path)
-        return touched
-    finally:
-        incoming.unpersist()
+    incoming = latest_per_key(delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets)),
+                              list(key) + [BUCKET], order_col)
+    return _merge(spark, incoming, path, delivery.schema,
+                  lambda both: latest_per_key(both, list(key) + [BUCKET], order_col))
 
 
 def merge_distinct(spark: SparkSession, delivery: DataFrame, path: str, bucket_key: str = "CRASH_ID",
-                   buckets: int = DEFAULT_BUCKETS) -> list[int]:
+                   buckets: int = DEFAULT_BUCKETS) -> list[int] | None:
     """Merge ``delivery`` into the distinct-row table at ``path`` (exact repeats kept once)."""
-    incoming = delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets)).dropDuplicates().persist()
+    incoming = delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets)).dropDuplicates()
+    return _merge(spark, incoming, path, delivery.schema, lambda both: both.dropDuplicates())
+
+
+def _merge(spark: SparkSession, incoming: DataFrame, path: str, schema, combine) -> list[int] | None:
+    if not path_exists(spark, path):
+        replace_buckets(spark, incoming, path)
+        return None
+    incoming = incoming.persist()
     try:
         touched = touched_buckets(incoming)
-        if not touched:
-            return []
-        if path_exists(spark, path):
-            stored = read_store(spark, path, delivery.schema).where(F.col(BUCKET).isin(touched))
-            incoming_all = stored.unionByName(incoming).dropDuplicates()
-        else:
-            incoming_all = incoming
-        replace_buckets(spark, incoming_all, path)
+        if touched:
+            stored = read_store(spark, path, schema).where(F.col(BUCKET).isin(touched))
+            replace_buckets(spark, combine(stored.unionByName(incoming)), path)
         return touched
     finally:
         incoming.unpersist()
