@@ -25,7 +25,7 @@ def top_k(df: DataFrame, measure: str, k: int, label: str, position: str | None
     Without ``position`` this plans as a distributed ``TakeOrderedAndProject``.
     With ``position`` a ``row_number`` column (1-based) is added.
     """
-    k = _positive_int(k, "k")
+    k = positive_int(k, "k")
     if position is None:
         return df.orderBy(*_order(measure, label)).limit(k)
     w = Window.orderBy(*_order(measure, label))
@@ -42,13 +42,13 @@ def with_rank(df: DataFrame, measure: str, rank_col: str, partition_by: list[str
 
 def top_k_with_ties(df: DataFrame, measure: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``k`` or better; ties share a rank, so more than ``k`` rows may return."""
-    k = _positive_int(k, "k")
+    k = positive_int(k, "k")
     return with_rank(df, measure, rank_col).where(F.col(rank_col) <= k)
 
 
 def rank_band(df: DataFrame, measure: str, low: int, high: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank lies in ``[low, high]``; ties can widen or empty the band."""
-    low, high = _positive_int(low, "low"), _positive_int(high, "high")
+    low, high = positive_int(low, "low"), positive_int(high, "high")
     return with_rank(df, measure, rank_col).where(F.col(rank_col).between(low, high))
 
 
@@ -87,7 +87,7 @@ def frequent_values_by_column(df: DataFrame, limits: dict[str, int],
         own = (counted.where((F.col("_set") == set_id) & F.col(column).isNotNull()
                              & ~F.col(column).isin(*exclude))
                .select(column, F.col(f"_n_{column}").alias("_n")))
-        out[column] = top_k_with_ties(own, "_n", _positive_int(limits[column], column), "_rank").select(column)
+        out[column] = top_k_with_ties(own, "_n", positive_int(limits[column], column), "_rank").select(column)
     return out
 
 
@@ -101,7 +101,7 @@ def keep_frequent(df: DataFrame, column: str, k: int, exclude: tuple[str, ...] =
     return df.join(frequent_values(df, column, k, exclude), column, "left_semi")
 
 
-def _positive_int(value, name: str) -> int:
+def positive_int(value, name: str) -> int:
     if isinstance(value, bool) or not isinstance(value, int):
         raise TypeError(f"{name} must be an integer, got {value!r}")
     if value < 1:

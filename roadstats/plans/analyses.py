@@ -24,7 +24,7 @@ from roadstats.functions.predicates import (NO_CATEGORY, NO_LICENCE, NO_LICENCE_
                                             outside)
 from roadstats.operators.joins import count_pairs, semi_join_all_keys_differ
 from roadstats.operators.ranking import (frequent_values, frequent_values_by_column, rank_band, top_k,
-                                         top_k_with_ties, top_per_group, with_rank, _positive_int)
+                                         top_k_with_ties, top_per_group, with_rank, positive_int)
 from roadstats.sources.tables import UNIT_KEY
 
 KEY = list(UNIT_KEY)
@@ -479,7 +479,7 @@ SELECT VEH_MAKE_ID FROM (
 
 
 def _int(value, name: str) -> int:
-    return _positive_int(value, name)
+    return positive_int(value, name)
 
 
 def threshold(value, name: str) -> int:
