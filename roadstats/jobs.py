@@ -299,21 +299,19 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_orphan_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Write curated and quarantined person rows under a fresh run folder; return the quarantine."""
-    run = new_run_dir(spark, "person_orphan_quarantine")
-    kept, orphans = quality.split_orphans(_t(spark, folder, PERSONS), _t(spark, folder, UNITS))
-    quality.write_split(kept, orphans, f"{run}/crash_persons", f"{run}/crash_persons_quarantine")
-    return (spark.read.parquet(f"{run}/crash_persons_quarantine")
+    """Write curated and quarantined person rows in one pass under a fresh run folder; return the quarantine."""
+    path = f"{new_run_dir(spark, 'person_orphan_quarantine')}/crash_persons_checked"
+    quality.check_person_units(_t(spark, folder, PERSONS), _t(spark, folder, UNITS), path)
+    return (quality.read_quarantine(spark, path, "reason")
             .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "LOAD_TS", "reason"))
 
 
 def unit_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Write passing and failing unit rows under a fresh run folder; return the failures."""
-    run = new_run_dir(spark, "unit_row_validation")
-    passing, failing = quality.split_invalid_units(_t(spark, folder, UNITS))
-    quality.write_split(passing, failing, f"{run}/crash_units", f"{run}/crash_units_quarantine")
-    return (spark.read.parquet(f"{run}/crash_units_quarantine")
-            .select("CRASH_ID", "UNIT_NBR", "LOAD_TS", "reasons"))
+    """Write passing and failing unit rows in one pass under a fresh run folder; return the failures."""
+    path = f"{new_run_dir(spark, 'unit_row_validation')}/crash_units_checked"
+    quality.check_unit_rules(_t(spark, folder, UNITS), path)
+    return (quality.read_quarantine(spark, path, "reasons")
+            .select("CRASH_ID", "UNIT_NBR", "LOAD_TS", F.split("reasons", ",").alias("reasons")))
 
 
 # Loads, reports and incremental tables ---------------------------------------------------

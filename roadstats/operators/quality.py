@@ -72,10 +72,47 @@ def split_invalid_units(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passing, failing
 
 
-def write_split(kept: DataFrame, rejected: DataFrame, curated_path: str, quarantine_path: str) -> None:
-    """Write both halves of a split as Parquet, replacing earlier copies."""
-    kept.write.mode("overwrite").parquet(curated_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+# Partition value of rows that pass every check.
+PASSED = "none"
+
+
+def write_checked(df: DataFrame, reason: Column, reason_col: str, path: str) -> None:
+    """Write ``df`` once, partitioned by ``reason`` (``none`` for rows that pass).
+
+    One scan and one write produce both tables: the files of the
+    ``<reason_col>=none`` partition hold the passing rows with exactly their
+    own columns (the curated table), and the other partitions hold the
+    failing rows, whose reason is read back from the partition path (the
+    quarantine).  Reason values come from a fixed set of rule names, so the
+    partitions are few whatever the data size.
+    """
+    (df.withColumn(reason_col, reason).hint("rebalance", reason_col)
+     .write.mode("overwrite").partitionBy(reason_col).parquet(path))
+
+
+def read_curated(spark, path: str, reason_col: str) -> DataFrame:
+    """The passing rows written by ``write_checked``, with their own columns only."""
+    return spark.read.parquet(path).where(F.col(reason_col) == PASSED).drop(reason_col)
+
+
+def read_quarantine(spark, path: str, reason_col: str) -> DataFrame:
+    """The failing rows written by ``write_checked``, with the reason column."""
+    return spark.read.parquet(path).where(F.col(reason_col) != PASSED)
+
+
+def check_person_units(persons: DataFrame, units: DataFrame, path: str) -> None:
+    """Write persons checked for a unit row: curated rows and ``no_unit`` orphans, in one pass."""
+    keys = units.select(*UNIT_KEY).distinct().withColumn("_has_unit", F.lit(True))
+    marked = persons.join(keys, list(UNIT_KEY), "left")
+    reason = F.when(F.col("_has_unit"), F.lit(PASSED)).otherwise(F.lit("no_unit"))
+    write_checked(marked.withColumn("reason", reason).drop("_has_unit"), F.col("reason"), "reason", path)
+
+
+def check_unit_rules(units: DataFrame, path: str) -> None:
+    """Write units checked against the row rules, in one pass; failing rows keep their rule names."""
+    failures = unit_rule_failures(units)
+    reasons = F.when(F.size(failures) == 0, F.lit(PASSED)).otherwise(F.array_join(failures, ","))
+    write_checked(units, reasons, "reasons", path)
 
 
 REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL ".join(

@@ -144,3 +144,25 @@ def test_preview_rows_come_from_the_table(spark):
     assert preview.columns == units.columns
     assert preview.count() == 5
     assert preview.exceptAll(units).count() == 0
+
+
+@pytest.mark.parametrize("table", ["crash_persons", "crash_units"])
+def test_checked_tables_hold_every_row_once(spark, scratch, table):
+    from roadstats.operators import quality
+    folder = data_folder("odd")
+    units = read_table(spark, folder, "crash_units")
+    if table == "crash_persons":
+        source, reason = read_table(spark, folder, "crash_persons"), "reason"
+        quality.check_person_units(source, units, f"{scratch}/checked")
+    else:
+        source, reason = units, "reasons"
+        quality.check_unit_rules(source, f"{scratch}/checked")
+    curated = quality.read_curated(spark, f"{scratch}/checked", reason)
+    quarantine = quality.read_quarantine(spark, f"{scratch}/checked", reason)
+    assert curated.columns == source.columns
+    assert curated.count() + quarantine.count() == source.count()
+    assert curated.unionByName(quarantine.drop(reason)).exceptAll(source).count() == 0
+    assert source.exceptAll(curated.unionByName(quarantine.drop(reason))).count() == 0
+    kept, _ = (quality.split_orphans(source, units) if table == "crash_persons"
+               else quality.split_invalid_units(source))
+    assert kept.exceptAll(curated).count() == 0 and curated.exceptAll(kept).count() == 0
