@@ -3,38 +3,46 @@
 Nodes (for example crashes) are linked when they share a member (for
 example a VIN).  Each round propagates the smallest node id through members:
 every member takes the minimum label of its nodes, every node the minimum
-label of its members, and then jumps to the label of its label, which halves
-long chains each round.  Labels only decrease and stay inside a component,
+label of its members, and then jumps to the label of its label, which
+shortens chains of labels.  Labels only decrease and stay inside a component,
 so when a round changes nothing every node carries the smallest node id of
 its component.
 
 Rounds are bounded by the graph's diameter, not its size.  Each round's
-labels are written through a reliable ``checkpoint`` in the session's shared
-checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole history.  A member shared by a huge number of nodes is
+labels are written as a table in the session's shared checkpoint folder and
+read back, which cuts the lineage (and keeps the optimised plan the same size
+every round), so a lost executor recomputes one round, not the whole
+history.  A member shared by a huge number of nodes is
 a hot join key; the per-member minimum is a partial aggregate, and adaptive
 execution splits the skewed join partition.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.session import checkpoint_root
+from roadstats.streaming.store import remove_own_path
 
 
-def connected_components(edges: DataFrame, node: str, member: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, member: str, max_rounds: int = 200) -> DataFrame:
     """Component label (smallest node id) for every node of ``edges(node, member)``.
 
     Returns ``(node, label)`` with one row per distinct non-NULL node.
     Raises if the labels have not settled after ``max_rounds`` rounds.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    work = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex[:12]}"
     e = (edges.where(F.col(node).isNotNull() & F.col(member).isNotNull())
-         .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct().checkpoint())
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+         .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct())
+    e.write.parquet(f"{work}/edges")
+    e = spark.read.parquet(f"{work}/edges")
+    labels = e.select("n").distinct().withColumn("label", F.col("n"))
+    previous = None
+    for round_no in range(max_rounds):
         member_min = e.join(labels, "n").groupBy("m").agg(F.min("label").alias("ml"))
         via_members = e.join(member_min, "m").groupBy("n").agg(F.min("ml").alias("cand"))
         step = (labels.join(via_members, "n", "left")
@@ -43,8 +51,18 @@ def connected_components(edges: DataFrame, node: str, member: str, max_rounds: i
         jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.n"), "left")
                   .select(F.col("s.n").alias("n"), F.col("s.old").alias("old"),
                           F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label"))).checkpoint()
+                          .alias("label")))
+        # Each round is written to the shared folder and read back: the next
+        # round starts from a plain file scan, so neither lineage nor plan
+        # grows with the number of rounds, and a lost executor costs one round.
+        current = f"{work}/round-{round_no}"
+        jumped.write.parquet(current)
+        jumped = spark.read.parquet(current)
+        if previous is not None:
+            remove_own_path(spark, previous)
+        previous = current
         labels = jumped.select("n", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+            remove_own_path(spark, f"{work}/edges")
             return labels.select(F.col("n").alias(node), "label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -43,3 +43,36 @@ def test_count_pairs_matches_a_naive_join(spark):
     assert got == dict(expected)
     nonnull = {r.label: r.n for r in count_pairs(ldf, [r1], ["k"], ["label"], "n", nonnull="label").collect()}
     assert all(v == 0 for label, v in nonnull.items() if label is None)
+
+
+def test_connected_components_on_long_chains(spark):
+    from roadstats.operators.components import connected_components
+    rng = random.Random(3)
+    edges = []
+    # A chain of 40 nodes linked by consecutive shared members, shuffled ids,
+    # plus random small groups and isolated nodes.
+    chain = rng.sample(range(1000, 2000), 40)
+    for i in range(39):
+        edges += [(chain[i], f"m{i}"), (chain[i + 1], f"m{i}")]
+    for g in range(30):
+        members = [rng.randint(1, 200) for _ in range(rng.randint(1, 4))]
+        edges += [(n, f"g{g}") for n in members]
+    df = spark.createDataFrame(edges, "node long, member string")
+    got = {r.node: r.label for r in connected_components(df, "node", "member").collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for node, member in edges:
+        a, b = find(("n", node)), find(("m", member))
+        if a != b:
+            parent[a] = b
+    groups = defaultdict(set)
+    for node, _ in edges:
+        groups[find(("n", node))].add(node)
+    expected = {n: min(g) for g in groups.values() for n in g}
+    assert got == expected
