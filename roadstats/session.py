@@ -21,7 +21,7 @@ DEFAULT_CONF = {
     # off the JVM heap and is checkpointed incrementally.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Let Spark delete reliable-checkpoint files (component rounds) once the
+    # Let Spark delete reliable-checkpoint files of user code once the
     # checkpointed data is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
