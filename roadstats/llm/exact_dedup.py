@@ -41,11 +41,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     order = F.struct(F.col(f"row.{id_col}").isNull().alias("last"), F.col(f"row.{id_col}").alias("id"), "nth")
     groups = (hashed.where("full is not null").groupBy("full")
               .agg(F.min(order).alias("first"), F.count("*").alias("n")))
-    own = F.col(f"row.{id_col}")
-    return (hashed.join(groups, "full", "left")
-            .select("row.*", F.when(F.col("n").isNull(), own).otherwise(F.col("first.id")).alias("keep_id"),
-                    F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-                    F.coalesce(F.col("nth") == F.col("first.nth"), F.lit(True)).alias("kept")))
+    single = hashed.where("full is null").select(
+        "row.*", F.col(f"row.{id_col}").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    return single.unionByName(hashed.join(groups, "full").select(
+        "row.*", F.col("first.id").alias("keep_id"), F.col("n").alias("group_size"), (F.col("nth") == F.col("first.nth")).alias("kept")))
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, in the order in which documents are first due."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "source")
     mixed = schedule_mix(docs).withColumn("first", F.element_at(F.concat("mix_times", F.array(F.lit(2.0))), 1))
-    return (mixed.repartitionByRange("first").sortWithinPartitions("first")
+    return (mixed.repartitionByRange("first", "doc_id").sortWithinPartitions("first", "doc_id")
             .select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
                     F.col("mix_target").alias("target"), (F.col("mix_size") * F.size("mix_times")).alias("taken"),
                     F.col("mix_times").alias("training_times")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstats.llm.tables import read, text_or_empty, written
@@ -129,9 +129,9 @@ def write_shards(placed: DataFrame, folder: str, old_shard: str | None = None) -
     return spark.read.schema(placed.schema).parquet(folder)
 
 
-def with_slots(shards: DataFrame) -> DataFrame:
-    """Shard files with ``slot``, each row's place in its shard, counted from 0 without gaps."""
-    rows = shards.withColumn("file", F.col("_metadata.file_path")).withColumn("nth", F.col("_metadata.row_index"))
+def with_slots(shards: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of shard files with ``shard`` and ``slot``, each row's place in its shard from 0 without gaps."""
+    rows = shards.select(*columns, "shard", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth"))
     before = Window.partitionBy("s").orderBy("f").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy(F.col("shard").alias("s"), F.col("file").alias("f")).agg(F.count("*").alias("n"))
     bases = files.select("f", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
@@ -139,15 +139,17 @@ def with_slots(shards: DataFrame) -> DataFrame:
 
 
 def reshard(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Documents that lie in shards by source, which are uneven, moved into equally large shards and written."""
+    """Shard files of documents that lay in shards by source, which are uneven, and now fill equally large ones."""
     by_source = F.pmod(F.xxhash64("source"), F.lit(shards)).cast("int")
     placed = place(docs.withColumn("source_shard", by_source), "source_shard", shards).drop("source_shard")
-    return with_slots(write_shards(placed, new_run_dir(docs.sparkSession, "shards")))
+    return write_shards(placed, new_run_dir(docs.sparkSession, "shards"))
 
 
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies after resharding, with the size and checksum of its stored text."""
     text = text_or_empty("text")
-    return reshard(read(spark, folder, "documents").select("doc_id", "text", "source")).select(
-        "doc_id", (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    shards = reshard(read(spark, folder, "documents").select("doc_id", "text", "source"))
+    rows = with_slots(shards, "doc_id", (F.octet_length(text).cast("long") + ROW_BYTES).alias("size"),
+                      F.crc32(text.cast("binary")).alias("text_crc32"))
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                       F.lit(None).cast("int").alias("grown_shard"))

@@ -31,7 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_BYTE_CODE_LOWER = _BYTE_CODE[_LOWER]
+_PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+#: "exact" tells all bytes apart, "lower" ignores the case of A-Z, "loose" also punctuation after a word.
+CODES = {"exact": _BYTE_CODE, "lower": _BYTE_CODE[_LOWER], "loose": np.where(_PUNCTUATION, np.uint64(0), _BYTE_CODE[_LOWER])}
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -53,7 +55,9 @@ class Words:
     of document ``i``, and ``start``/``end`` are their byte positions in ``data``.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool):
+    __slots__ = ("data", "end", "first", "hashes", "start")
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, code: np.ndarray):
         n = len(data)
         space = _IS_SPACE[data]
         before, after = np.ones(n + 1, dtype=bool), np.ones(n + 1, dtype=bool)
@@ -65,11 +69,11 @@ class Words:
         self.data = data
         power, inverse = _powers_of_base(n)
         total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum((_BYTE_CODE_LOWER if lower else _BYTE_CODE)[data] * power[:n], out=total[1:])
+        np.cumsum(code[data] * power[:n], out=total[1:])
         self.hashes = mix((total[self.end] - total[self.start]) * inverse[self.start])
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def slices(texts: pa.Array | pa.ChunkedArray, match: str = "exact") -> Iterator[tuple[int, int, Words]]:
     """``(from_row, to_row, words)`` for consecutive slices of a text column; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -82,10 +86,15 @@ def slices(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[t
     row = 0
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        yield row, to, Words(data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row], lower)
+        yield row, to, Words(data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row], CODES[match])
         row = to
 
 
+def document_of_word(words: Words) -> np.ndarray:
+    """Index of the document that each word belongs to."""
+    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+
+
 def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` consecutive entries; entry ``i`` covers ``i .. i + k - 1``."""
     n = max(0, len(hashes) - k + 1)
