@@ -1,68 +1,64 @@
 """Connected components of a bipartite graph, as iterated DataFrame joins.
 
-Nodes (for example crashes) are linked when they share a member (for
-example a VIN).  Each round propagates the smallest node id through members:
-every member takes the minimum label of its nodes, every node the minimum
-label of its members, and then jumps to the label of its label, which
-shortens chains of labels.  Labels only decrease and stay inside a component,
-so when a round changes nothing every node carries the smallest node id of
-its component.
+Nodes (for example crashes) are linked when they share a member (for example
+a VIN).  The members are first replaced by links: each node of a member is
+linked to the member's smallest node.  Then two steps alternate until nothing
+changes: every node's greater neighbours are linked to its smallest
+neighbour, then every node's smaller neighbours are.  Both keep components
+whole and draw each towards a star around its smallest node, so a chain
+settles in a number of rounds that grows with the logarithm of its length.
 
-Rounds are bounded by the graph's diameter, not its size.  Each round's
-labels are written as a table in the session's shared checkpoint folder and
-read back, which cuts the lineage (and keeps the optimised plan the same size
-every round), so a lost executor recomputes one round, not the whole
-history.  A member shared by a huge number of nodes is
-a hot join key; the per-member minimum is a partial aggregate, and adaptive
-execution splits the skewed join partition.
+Each round's links are written as a table in the session's shared checkpoint
+folder and read back, which cuts the lineage and keeps plans the same size,
+so a lost executor repeats one round, not the whole history.  Smallest
+neighbours are partial aggregates and the joins that return them are split by
+adaptive execution, so a hot member or node does not fill one task.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.session import checkpoint_root
+from roadstats.session import new_run_dir
 from roadstats.streaming.store import remove_own_path
 
 
-def connected_components(edges: DataFrame, node: str, member: str, max_rounds: int = 200) -> DataFrame:
+def _relink(links: DataFrame, greater: bool) -> DataFrame:
+    """Link each node's greater (or smaller) neighbours, and for the latter the node itself, to its smallest one."""
+    both = links.union(links.select("v", "u"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    near = both.where("v > u") if greater else both.where("v < u").union(smallest.select("u", "u"))
+    return near.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+
+
+def connected_components(edges: DataFrame, node: str, member: str) -> DataFrame:
     """Component label (smallest node id) for every node of ``edges(node, member)``.
 
     Returns ``(node, label)`` with one row per distinct non-NULL node.
-    Raises if the labels have not settled after ``max_rounds`` rounds.
     """
     spark = edges.sparkSession
-    work = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex[:12]}"
-    e = (edges.where(F.col(node).isNotNull() & F.col(member).isNotNull())
-         .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct())
-    e.write.parquet(f"{work}/edges")
-    e = spark.read.parquet(f"{work}/edges")
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    previous = None
-    for round_no in range(max_rounds):
-        member_min = e.join(labels, "n").groupBy("m").agg(F.min("label").alias("ml"))
-        via_members = e.join(member_min, "m").groupBy("n").agg(F.min("ml").alias("cand"))
-        step = (labels.join(via_members, "n", "left")
-                .select("n", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("cand", "label")).alias("label")))
-        jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.n"), "left")
-                  .select(F.col("s.n").alias("n"), F.col("s.old").alias("old"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label")))
-        # Each round is written to the shared folder and read back: the next
-        # round starts from a plain file scan, so neither lineage nor plan
-        # grows with the number of rounds, and a lost executor costs one round.
-        current = f"{work}/round-{round_no}"
-        jumped.write.parquet(current)
-        jumped = spark.read.parquet(current)
-        if previous is not None:
-            remove_own_path(spark, previous)
-        previous = current
-        labels = jumped.select("n", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            remove_own_path(spark, f"{work}/edges")
-            return labels.select(F.col("n").alias(node), "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    work = new_run_dir(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    e = written(edges.where(F.col(node).isNotNull() & F.col(member).isNotNull())
+                .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct(), "edges")
+    hubs = e.groupBy("m").agg(F.min("n").alias("v"))
+    links = written(e.join(hubs, "m").select(F.col("n").alias("u"), "v").where("u != v").distinct(), "round-0")
+    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    last, rounds = mark(links), 0
+    while last[0]:
+        rounds += 1
+        larger = _relink(links, greater=True)
+        links = written(_relink(larger, greater=False), f"round-{rounds}")
+        remove_own_path(spark, f"{work}/round-{rounds - 1}")
+        now = mark(links)
+        if now == last:
+            break
+        last = now
+    labels = links.groupBy("u").agg(F.min("v").alias("label"))
+    return (e.select("n").distinct().join(labels, F.col("n") == F.col("u"), "left")
+            .select(F.col("n").alias(node), F.coalesce("label", "n").alias("label")))
