@@ -15,6 +15,7 @@ that Arrow opens; on a local or mounted disk the reader maps the files.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -46,6 +47,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
+        #: Where the tokenizer ignores case, so may the memory, except next to text that could be a special token.
+        self.ignores_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("AZ") == "az"
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.I)
         self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         self.forget()
 
@@ -64,7 +68,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, ids per document)`` of slices of a text column, an end id after each document."""
-        for _, _, w in slices(texts):
+        matches = "lower" if self.ignores_case and not any(self.special.search(t) for t in texts.to_pylist() if t) else "exact"
+        for _, _, w in slices(texts, matches):
             hashes, example, which = np.unique(w.hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self.forget()
