@@ -31,7 +31,7 @@ from roadstats.session import new_run_dir
 
 STATES = 8
 SYMBOLS = 1 << 15
-LOOKUP = 1 << 20
+LOOKUP = 1 << 18
 SLICES = 8
 ROUNDS = 2
 END = np.uint64(0xE0D)
