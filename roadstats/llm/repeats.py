@@ -78,7 +78,7 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     parts = 1 + bytes_in_all // BATCH_BYTES
     work = new_run_dir(spark, "repeats")
     (rows.repartitionByRange(parts, "id", "text").sortWithinPartitions("id", "text")
-     .select(F.spark_partition_id().alias("batch"), "id", "text").write.parquet(f"{work}/texts"))
+     .select(F.spark_partition_id().alias("batch"), "id", "text").write.option("compression", "zstd").parquet(f"{work}/texts"))
     texts = spark.read.schema("batch int, id long, text string").parquet(f"{work}/texts")
     edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
 
