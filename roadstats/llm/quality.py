@@ -9,8 +9,8 @@ kept when grade 2 is at least as likely as not.
 Features are the distinct words of the whole text, ignoring case and
 punctuation after them, the distinct mixtures of punctuation within words,
 whether words are written in capitals, and whether a word stands three times
-in a row.  Only features whose grades differ clearly from the average get a
-weight.
+in a row.  Only features that are clearly more or less frequent in some grade
+get a weight.
 
 The model is fitted on at most about ``SAMPLE`` rated documents, picked by a
 hash of their id.  Each round trains one model per fold where its rows are,
@@ -132,10 +132,14 @@ def fit(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: s
     nth = F.xxhash64("id", F.lit(1))
     rows = written(texts.join(chosen, "id").select(F.pmod(nth, F.lit(FOLDS)).alias("fold"), nth.alias("nth"), "grade", "text")
                    .mapInArrow(extract, "fold long, nth long, grade int, features array<long>"), "ratings")
-    usual = rows.agg(F.avg("grade").alias("mean"), F.stddev_pop("grade").alias("spread")).first()
-    deviation = F.abs(F.col("sum") - F.col("n") * (usual.mean or 0.0)) / F.sqrt("n")
-    telling = (rows.select("grade", F.explode("features").alias("f")).groupBy("f").agg(F.count("*").alias("n"), F.sum("grade").alias("sum"))
-               .where((F.col("n") >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION * (usual.spread or 0.0))).select("f").toPandas())
+    rated_rows = {r.grade: r["count"] for r in rows.groupBy("grade").count().collect()}
+    shares = {g: n / sum(rated_rows.values()) for g, n in rated_rows.items()}
+    differs = F.lit(False)
+    for g, share in shares.items():
+        differs |= F.abs(F.col(f"n{g}") - F.col("n") * share) > LEAST_DEVIATION * F.sqrt(F.col("n") * share * (1 - share))
+    telling = (rows.select("grade", F.explode("features").alias("f")).groupBy("f")
+               .agg(F.count("*").alias("n"), *(F.count_if(F.col("grade") == g).alias(f"n{g}") for g in shares))
+               .where((F.col("n") >= LEAST_DOCUMENTS) & differs).select("f").toPandas())
     known = np.sort(telling["f"].to_numpy(np.int64).view(np.uint64))
     model = Model(known, np.zeros(len(known)), np.arange(1.0 - GRADES, 0.0))
 
