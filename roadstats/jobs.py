@@ -130,6 +130,10 @@ def crash_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return d.crash_lookup(_t(spark, folder, UNITS))
 
 
+def crash_person_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return d.crash_lookup(_t(spark, folder, PERSONS))
+
+
 def fatal_units_per_crash(spark: SparkSession, folder: str) -> DataFrame:
     return d.fatal_units_per_crash(_t(spark, folder, UNITS))
 

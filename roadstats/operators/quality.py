@@ -86,8 +86,8 @@ def write_checked(df: DataFrame, reason: Column, reason_col: str, path: str) ->
     quarantine).  Reason values come from a fixed set of rule names, so the
     partitions are few whatever the data size.
     """
-    (df.withColumn(reason_col, reason).hint("rebalance", reason_col)
-     .write.mode("overwrite").partitionBy(reason_col).parquet(path))
+    (df.withColumn(reason_col, reason).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(reason_col).parquet(path))
 
 
 def read_curated(spark, path: str, reason_col: str) -> DataFrame:

@@ -17,11 +17,10 @@ def latest_per_key(df: DataFrame, key: tuple[str, ...] | list[str], order_col: s
     """One row per ``key``: the row with the greatest ``order_col``.
 
     Rows equal in key and ``order_col`` are exact repeats in the crash feed,
-    so which of them survives does not matter; the rest of the row breaks
-    remaining ties deterministically.
+    so which of them survives does not matter, and columns that a query does
+    not use are never read.
     """
-    others = [F.col(c).asc_nulls_last() for c in df.columns if c not in key and c != order_col]
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last(), *others)
+    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last())
     return (df.withColumn("_version", F.row_number().over(w))
             .where(F.col("_version") == 1).drop("_version"))
 

@@ -57,6 +57,8 @@ def plan_report(analyses: Mapping[str, Mapping[str, int]] | None = None, fmt: st
                 raise ValueError(f"{name}: unknown parameter {key!r}")
             if isinstance(value, bool) or not isinstance(value, int):
                 raise ValueError(f"{name}: parameter {key} must be an integer, got {value!r}")
+            if value < 1 and name != "get_crashes_with_high_deaths":
+                raise ValueError(f"{name}: parameter {key} must be at least 1, got {value!r}")
             params[key] = value
         planned[name] = params
     return planned

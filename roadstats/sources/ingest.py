@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstats.sources.tables import TABLE_NAMES, read_table
+from roadstats.sources.tables import TABLE_NAMES, conform, read_table
 
 
 def ingest_extracts(spark: SparkSession, source: str, destination: str, fmt: str = "parquet",
                     tables: tuple[str, ...] = TABLE_NAMES) -> DataFrame:
     """Load each extract of ``source`` by column name with declared types into ``destination/<name>``.
 
-    No row is dropped, cleaned or merged.  Returns one row per table with
+    No row is dropped, cleaned or merged; a missing column raises.  Returns one row per table with
     the number of rows written, read back from the written Parquet footers.
     """
     counts = []
     for name in tables:
         out = f"{destination}/{name}"
-        read_table(spark, source, name, fmt).write.mode("overwrite").parquet(out)
+        table = conform(spark.read.parquet(f"{source}/{name}.parquet"), name) if fmt == "parquet" else read_table(spark, source, name, fmt)
+        table.write.mode("overwrite").parquet(out)
         counts.append((name, spark.read.parquet(out).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

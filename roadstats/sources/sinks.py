@@ -20,6 +20,8 @@ def write_result(df: DataFrame, path: str, fmt: str = "csv", single_file: bool =
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
+        if len(df.columns) == 1:  # a NULL alone on its line would be an empty line, which readers skip
+            writer = writer.option("nullValue", '""')
         (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
