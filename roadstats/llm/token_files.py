@@ -34,6 +34,7 @@ from roadstats.session import new_run_dir
 
 NO_ID = np.iinfo(np.int64).min
 CACHED_WORDS = 4_000_000
+MARK, WORDS_AT_ONCE = "|", 256
 
 
 class WordEncoder:
@@ -51,18 +52,39 @@ class WordEncoder:
         self.ignores_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("AZ") == "az"
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.I)
         self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
         self.forget()
 
     def forget(self) -> None:
         self.known, self.at, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool = np.array([self.end_id], self.dtype)
 
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has.
+
+        Many words go to the tokenizer as one text with a mark between them.
+        Where words hold the mark themselves, their group is encoded word by word.
+        """
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids, sizes = [], []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
+            all_ids = np.array(found.ids, np.int64)
+            marks = np.flatnonzero(all_ids == self.mark)
+            if len(marks) == len(group) - 1:
+                ids.append(np.delete(all_ids, marks))
+                sizes.append(np.diff(np.concatenate(([-1], marks, [len(all_ids)]))) - 1)
+            else:
+                single = [e.ids for e in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                ids.append(np.array([i for word in single for i in word], np.int64))
+                sizes.append(np.array([len(word) for word in single], np.int64))
+        return np.concatenate(ids).astype(self.dtype), np.concatenate(sizes)
+
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add words that are not known yet; ``hashes`` are sorted."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        n = np.fromiter(map(len, found), np.int64, len(found))
+        ids, n = self.ids_of(words)
         at = len(self.pool) + np.cumsum(n) - n
-        self.pool = np.concatenate([self.pool, np.array([i for ids in found for i in ids], self.dtype)])
+        self.pool = np.concatenate([self.pool, ids])
         place = np.searchsorted(self.known, hashes)
         self.known, self.at, self.n = (np.insert(a, place, b) for a, b in ((self.known, hashes), (self.at, at), (self.n, n)))
 

@@ -100,6 +100,15 @@ def test_repeated_passages_match_a_plain_search(docs, nothing, monkeypatch):
     assert repeats.strip_repeats(nothing).count() == 0
 
 
+def test_words_holding_the_mark_keep_their_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), 2)
+    for words in (["plain", "words", "don't", "42x"], ["a|b", "|", "||", "x|", "y"], ["|"], ["\u200b", "last"]):
+        ids, n = encoder.ids_of(words)
+        want = [encoder.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert ids.tolist() == sum(want, []) and n.tolist() == [len(w) for w in want]
+
+
 def test_token_files_round_trip(spark, docs, nothing):
     from tokenizers import Tokenizer
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
