@@ -191,9 +191,9 @@ def train(encoded: DataFrame, usual: np.ndarray) -> Model:
 
     def gather(part: int, model: Model | None) -> np.ndarray:
         found = (encoded.where(F.col("slice") == part).select("symbols").mapInArrow(expect(model), "at long, n double")
-                 .groupBy("at").agg(F.sum("n").alias("n")).toPandas())
+                 .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
         total = np.zeros(size)
-        total[found["at"].to_numpy(np.int64)] = found["n"]
+        total[found["at"].to_numpy()] = found["n"].to_numpy()
         return total
 
     counts = gather(0, None)
@@ -219,10 +219,10 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     part = F.when(F.col(held_out), SLICES).otherwise(F.pmod(F.xxhash64(id_col), F.lit(SLICES))).cast("int")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), part.alias("slice"), F.col(text_col).alias("text"))
     counts = written(count_tokens(rows.where(F.col("slice") < SLICES)), "word-counts")
-    by_count = counts.groupBy("c").agg(F.count("*").alias("n")).toPandas().sort_values("c", ascending=False)
+    by_count = counts.groupBy("c").agg(F.count("*").alias("n")).toArrow().to_pandas().sort_values("c", ascending=False)
     train_tokens, distinct = int((by_count["c"] * by_count["n"]).sum()), int(by_count["n"].sum())
     fits = by_count["c"][by_count["n"].cumsum() <= LOOKUP]
-    lookup = Lookup.of(counts.where(F.col("c") >= int(fits.min() if len(fits) else 1 << 62)).toPandas())
+    lookup = Lookup.of(counts.where(F.col("c") >= int(fits.min() if len(fits) else 1 << 62)).toArrow().to_pandas())
     own = lookup.symbol < lookup.other
     usual = np.zeros(lookup.other + 1)
     usual[lookup.symbol[own]] = lookup.count[own]
