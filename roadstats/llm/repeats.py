@@ -69,15 +69,16 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``(id, n_words, n_removed, kept_text)`` for every row.
 
     Words are compared as they are.  Windows are judged on the given texts,
-    not on what is left.  Rows with equal ids are ordered by text, a null id
-    comes first, and null texts have no words.
+    not on what is left.  Rows with equal ids are ordered by a hash of
+    their text, a null id comes first, and null texts have no words.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     bytes_in_all = rows.agg(F.sum(F.octet_length(text_or_empty("text")))).first()[0] or 0
     parts = 1 + bytes_in_all // BATCH_BYTES
     work = new_run_dir(spark, "repeats")
-    (rows.repartitionByRange(parts, "id", "text").sortWithinPartitions("id", "text")
+    order = ["id", F.xxhash64("text")]
+    (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order, "text")
      .select(F.spark_partition_id().alias("batch"), "id", "text").write.option("compression", "zstd").parquet(f"{work}/texts"))
     texts = spark.read.schema("batch int, id long, text string").parquet(f"{work}/texts")
     edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
