@@ -69,26 +69,26 @@ def frequent_values(df: DataFrame, column: str, k: int, exclude: tuple[str, ...]
     return top_k_with_ties(counted, "_n", k, "_rank").select(column)
 
 
-def frequent_values_by_column(df: DataFrame, limits: dict[str, int],
-                              exclude: tuple[str, ...] = ()) -> dict[str, DataFrame]:
-    """``frequent_values`` for several columns from one scan of ``df``.
+def frequent_combinations(df: DataFrame, limits: dict[str, int], exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Combinations of values in which each column's value is among its most frequent ones, ties kept.
 
-    Grouping sets count every column's values in a single aggregation; each
-    column then ranks its own grouping set's rows by its own count.  Returns,
-    per column, the frame of its kept values.
+    ``limits`` gives the lowest rank kept per column.  NULL and ``exclude``
+    are never kept or ranked.  ``df`` is scanned and counted once; the ranks
+    come from windows over the distinct combinations.
     """
     columns = list(limits)
-    counted = (df.groupingSets([[c] for c in columns], *columns)
-               .agg(*[F.count(c).alias(f"_n_{c}") for c in columns], F.grouping_id().alias("_set")))
-    out = {}
-    for position, column in enumerate(columns):
-        # grouping_id has a 0 bit for each column in the set, 1 for the others.
-        set_id = (1 << len(columns)) - 1 - (1 << (len(columns) - 1 - position))
-        own = (counted.where((F.col("_set") == set_id) & F.col(column).isNotNull()
-                             & ~F.col(column).isin(*exclude))
-               .select(column, F.col(f"_n_{column}").alias("_n")))
-        out[column] = top_k_with_ties(own, "_n", positive_int(limits[column], column), "_rank").select(column)
-    return out
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_n"))
+    keep = F.lit(True)
+    for column in columns:
+        usable = F.col(column).isNotNull() & ~F.col(column).isin(*exclude)
+        own = Window.partitionBy(column)
+        one_each = F.row_number().over(own.orderBy(*[c for c in columns if c != column], "_n")) == 1
+        counted = (counted.withColumn(f"_total_{column}", F.sum("_n").over(own))
+                   .withColumn(f"_value_{column}", (usable & one_each).cast("int")))
+        ahead = Window.orderBy(F.col(f"_total_{column}").desc()).rangeBetween(Window.unboundedPreceding, -1)
+        counted = counted.withColumn(f"_rank_{column}", F.coalesce(F.sum(f"_value_{column}").over(ahead), F.lit(0)) + 1)
+        keep = keep & usable & (F.col(f"_rank_{column}") <= positive_int(limits[column], column))
+    return counted.where(keep).select(*columns)
 
 
 def keep_frequent(df: DataFrame, column: str, k: int, exclude: tuple[str, ...] = ()) -> DataFrame:

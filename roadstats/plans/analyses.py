@@ -23,7 +23,7 @@ from roadstats.functions.predicates import (NO_CATEGORY, NO_LICENCE, NO_LICENCE_
                                             is_property_damaged, is_speeding, is_two_wheeler,
                                             outside)
 from roadstats.operators.joins import count_pairs, semi_join_all_keys_differ
-from roadstats.operators.ranking import (frequent_values, frequent_values_by_column, rank_band, top_k,
+from roadstats.operators.ranking import (frequent_values, frequent_combinations, rank_band, top_k,
                                          top_k_with_ties, top_per_group, with_rank, positive_int)
 from roadstats.sources.tables import UNIT_KEY
 
@@ -393,11 +393,9 @@ FROM severe s WHERE EXISTS (SELECT 1 FROM insured i
 
 def frequent_colour_state_units(units: DataFrame, k: int = 10, m: int = 25) -> DataFrame:
     """Unit rows whose colour ranks ``k`` or better and plate state ``m`` or better, ties kept."""
-    kept = frequent_values_by_column(units, {"VEH_COLOR_ID": _int(k, "k"), "VEH_LIC_STATE_ID": _int(m, "m")},
-                                     exclude=("NA",))
-    colours, states = kept["VEH_COLOR_ID"], kept["VEH_LIC_STATE_ID"]
-    return (units.join(colours, "VEH_COLOR_ID", "left_semi")
-            .join(states, "VEH_LIC_STATE_ID", "left_semi")
+    kept = frequent_combinations(units, {"VEH_COLOR_ID": _int(k, "k"), "VEH_LIC_STATE_ID": _int(m, "m")},
+                                 exclude=("NA",))
+    return (units.join(kept, ["VEH_COLOR_ID", "VEH_LIC_STATE_ID"], "left_semi")
             .select(*KEY, "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID"))
 
 

@@ -1,7 +1,7 @@
 """Batch report: run chosen analyses and write each result to its own folder.
 
-All analyses share one set of table DataFrames, so each extract is opened
-once per run; Spark re-scans only the columns each analysis needs.
+Each extract is read once per run: the columns that the chosen analyses may
+need are written to the shared checkpoint folder, and all analyses read those.
 Everything is validated before the first write, so a bad request writes
 nothing.
 """
@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import analyses as q
+from roadstats.session import new_run_dir
 from roadstats.sources.sinks import FORMATS, read_result, write_result
 from roadstats.sources.tables import CrashTables
 
@@ -75,47 +76,36 @@ REPORT_COLUMNS = {
 }
 
 
-def _cached_inputs(tables: CrashTables) -> tuple[CrashTables, list[DataFrame]]:
-    """Each extract pruned to the report's columns, persisted and materialised once."""
-    frames = {name: getattr(tables, name).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-              for name, cols in REPORT_COLUMNS.items()}
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        list(pool.map(lambda frame: frame.count(), frames.values()))
-    cached = CrashTables(frames["units"], frames["persons"], frames["charges"], frames["damages"],
-                         tables.endorsements, tables.restrictions)
-    return cached, list(frames.values())
+def _pruned_inputs(spark: SparkSession, tables: CrashTables) -> CrashTables:
+    """Each extract pruned to the report's columns, written once to the shared folder and read back."""
+    folder = new_run_dir(spark, "report-inputs")
+
+    def prune(name: str) -> DataFrame:
+        pruned = getattr(tables, name).select(*REPORT_COLUMNS[name])
+        pruned.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(pruned.schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(REPORT_COLUMNS)) as pool:
+        return replace(tables, **dict(zip(REPORT_COLUMNS, pool.map(prune, REPORT_COLUMNS))))
 
 
 def run_report(spark: SparkSession, tables: CrashTables, destination: str, fmt: str = "csv",
-               analyses: Mapping[str, Mapping[str, int]] | None = None, parallel: int = 4,
-               cache_inputs: bool = True) -> DataFrame:
+               analyses: Mapping[str, Mapping[str, int]] | None = None, parallel: int = 4) -> DataFrame:
     """Write each chosen analysis to ``destination/<name>``; one row per analysis with rows written.
 
-    With ``cache_inputs`` each extract is read from storage once per run:
-    it is pruned to the columns the analyses use, persisted (memory, then
-    local disk) and released when the run ends; a lost executor's blocks
-    are recomputed from the source.  For inputs far beyond the cluster's
-    memory and local disk, pass False and every analysis streams its own
-    pruned scan instead.  The analyses are independent, so up to
-    ``parallel`` of them are submitted at once from driver threads and
-    Spark schedules their jobs side by side.
+    The analyses are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads and Spark schedules their jobs side by side.
     """
     planned = plan_report(analyses, fmt)
-    held: list[DataFrame] = []
-    if cache_inputs:
-        tables, held = _cached_inputs(tables)
+    tables = _pruned_inputs(spark, tables)
 
     def run(name: str) -> tuple[str, int]:
         path = f"{destination.rstrip('/')}/{name}"
         write_result(ANALYSES[name][0](tables, **planned[name]), path, fmt)
         return name, read_result(spark, path, fmt).count()
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            written = list(pool.map(run, planned))
-    finally:
-        for frame in held:
-            frame.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(run, planned))
     return spark.createDataFrame(written, "analysis string, rows_written bigint")
 
 

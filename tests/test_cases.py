@@ -212,16 +212,15 @@ def test_as_asked_switches_match_the_dedicated_functions(spark):
             == sorted(q.licensed_speeding_makes(t.units, t.charges, t.persons).collect()))
 
 
-def test_frequent_values_from_one_scan_match_separate_scans(spark):
-    from roadstats.operators.ranking import frequent_values, frequent_values_by_column
+def test_frequent_combinations_match_separate_scans(spark):
+    from roadstats.operators.ranking import frequent_combinations, frequent_values
     rows = ([("BLK", "TX")] * 5 + [("WHI", "TX")] * 3 + [("RED", "OK")] * 3 + [("NA", "NA")] * 9
-            + [(None, "LA")] * 4 + [("BLU", None)] * 2)
+            + [(None, "LA")] * 4 + [("BLU", None)] * 2 + [("BLK", "OK")])
     df = spark.createDataFrame(rows, "c string, s string")
-    both = frequent_values_by_column(df, {"c": 2, "s": 1}, exclude=("NA",))
-    for column, k in (("c", 2), ("s", 1)):
-        expected = sorted(r[0] for r in frequent_values(df, column, k, exclude=("NA",)).collect())
-        assert sorted(r[0] for r in both[column].collect()) == expected
-    assert sorted(r[0] for r in both["c"].collect()) == ["BLK", "RED", "WHI"]
+    for c, s in ((2, 1), (1, 2), (2, 2), (9, 9)):
+        kept = [{r[0] for r in frequent_values(df, column, k, exclude=("NA",)).collect()} for column, k in (("c", c), ("s", s))]
+        expected = {row for row in rows if row[0] in kept[0] and row[1] in kept[1]}
+        assert sorted(map(tuple, frequent_combinations(df, {"c": c, "s": s}, exclude=("NA",)).collect())) == sorted(expected)
 
 
 def test_crash_severity_index_levels(spark):

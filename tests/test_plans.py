@@ -43,3 +43,8 @@ def test_unequal_key_join_broadcasts_a_bounded_side(spark):
     plan = _plan(jobs.severe_damage_crashes(spark, data_folder("sf0.001")))
     assert "BroadcastNestedLoopJoin" in plan
     assert "Generate explode" in plan  # at most six witness rows are broadcast
+
+
+def test_colours_and_states_are_counted_in_one_scan(spark):
+    df = jobs.frequent_colour_state_units(spark, data_folder("sf0.001"))
+    assert _plan(df).count("FileScan parquet") == 2  # one to count, one to filter
