@@ -17,11 +17,11 @@ from roadstats.operators import quality
 from roadstats.plans import analyses as q
 from roadstats.plans import domain as m
 from roadstats.plans import drilldown as d
-from roadstats.plans import report
+from roadstats.plans import places, report
 from roadstats.session import new_run_dir
 from roadstats.sources import ingest
 from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSON_KEY, PERSONS, RESTRICTIONS,
-                                      SCHEMAS, UNIT_KEY, UNITS, read_table, read_tables)
+                                      SCHEMAS, SITES, UNIT_KEY, UNITS, read_table, read_tables)
 from roadstats.streaming import feeds, upsert
 
 
@@ -201,6 +201,22 @@ def unit_preview(spark: SparkSession, folder: str) -> DataFrame:
     return p.preview(_t(spark, folder, UNITS), 5)
 
 
+def extract_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return p.preview_cells({name: _t(spark, folder, name) for name in SCHEMAS})
+
+
+def crash_conditions_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return places.crash_conditions_cube(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
+def crash_local_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return places.crash_local_hours(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
+def county_crash_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return places.county_crash_spikes(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return p.missing_value_profile(_all(spark, folder))
 

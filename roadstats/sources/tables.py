@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-_TYPES = {"long": LongType(), "int": IntegerType(), "string": StringType(),
+_TYPES = {"double": DoubleType(), "long": LongType(), "int": IntegerType(), "string": StringType(),
           "timestamp": TimestampType()}
 
 
@@ -34,6 +34,7 @@ CHARGES = "crash_charges"
 DAMAGES = "crash_damages"
 ENDORSEMENTS = "licence_endorsements"
 RESTRICTIONS = "licence_restrictions"
+SITES = "crash_sites"
 
 SCHEMAS: dict[str, StructType] = {
     UNITS: _schema(
@@ -56,9 +57,14 @@ SCHEMAS: dict[str, StructType] = {
     DAMAGES: _schema("CRASH_ID long, DAMAGED_PROPERTY string, LOAD_TS timestamp"),
     ENDORSEMENTS: _schema("CRASH_ID long, UNIT_NBR int, DRVR_LIC_ENDORS_ID string"),
     RESTRICTIONS: _schema("CRASH_ID long, UNIT_NBR int, DRVR_LIC_RESTRIC_ID string"),
+    SITES: _schema(
+        "CRASH_ID long, CNTY_ID string, ROAD_CLS_ID string, CRASH_SPEED_LIMIT int,"
+        "WTHR_COND_ID string, LIGHT_COND_ID string, LATITUDE double, LONGITUDE double,"
+        "TIME_ZONE string, LOAD_TS timestamp"),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The extracts of people, vehicles and charges, which most queries share; places come apart from them.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name != SITES)
 
 # Key columns of each extract: the unit key for unit-level tables, the person
 # key for persons, CRASH_ID alone for damaged property.
