@@ -10,6 +10,10 @@ This is repeated with other random bits, other steps and other parts of the
 item until edited passages are found with the wanted recall.  The edit
 distance of every candidate is then computed exactly.
 
+Items under ``WALKED`` words leave a walk too few starts and steps.  Such an
+item is cut into one piece more than it may have edits, so that any similar
+passage holds at least one piece unchanged, and the pieces are looked up.
+
 Documents are read once per block of items and nothing is shuffled.
 """
 
@@ -24,10 +28,11 @@ from pyspark.sql import functions as F
 
 from roadstats.llm.alignment import find
 from roadstats.llm.tables import read
-from roadstats.llm.words import _BASE, Words, document_of_word, mix, slices
+from roadstats.llm.words import _BASE, Words, document_of_word, mix, shingles, slices
 
 SIMILARITY = 0.8
 LEAST_WORDS = 8
+WALKED = 24
 REPEATS = 16
 #: Each key takes one step of the walk from each of these ranges.
 STEPS = ((0, 2), (2, 4), (4, 6), (6, 9), (9, 12), (12, 16))
@@ -39,8 +44,21 @@ _KEYS = [(np.array([_random.integers(a, b) for a, b in STEPS]), (r % 4) / 4) for
 _BITS = _random.integers(0, 64, (REPEATS, STEPS[-1][1])).astype(np.uint64)
 
 
+def edits_allowed(n: int) -> int:
+    """Most edits of a passage that still counts as an item of ``n`` words."""
+    return int((1 - SIMILARITY) * n + 1e-9)
+
+
+def matches(key: np.ndarray, at: np.ndarray, keys: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``(item, position where the item would start)`` for every key at ``at`` that is among the sorted ``keys``."""
+    low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+    n = high - low
+    which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return np.stack([items[which], np.repeat(at, n) - starts[which]], axis=1)
+
+
 class Items:
-    """A block of benchmark items with the keys of their walks."""
+    """A block of benchmark items with the keys of their walks, or of their pieces if they are short."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids, self.words = [], []
@@ -57,7 +75,9 @@ class Items:
             keys, items, starts = [], [], []
             seen = [np.zeros(1 << 16, bool) for _ in steps]
             for i, own in enumerate(self.words):
-                start = at = int(part * len(own)) if len(own) >= 24 else 0
+                if len(own) < WALKED:
+                    continue
+                start = at = int(part * len(own))
                 path = []
                 for bit in bits[:steps[-1] + 1]:
                     if at == len(own):
@@ -74,6 +94,19 @@ class Items:
                     starts.append(start)
             order = np.argsort(np.array(keys, np.uint64), kind="stable")
             self.walks.append((steps, bits, seen, np.array(keys, np.uint64)[order], np.array(items, np.int64)[order], np.array(starts, np.int64)[order]))
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for i, own in enumerate(self.words):
+            if len(own) < WALKED:
+                n = edits_allowed(len(own)) + 1
+                size = len(own) // n
+                keys = shingles(own, size)
+                pieces.setdefault(size, []).extend((int(keys[at]), i, at) for at in range(0, n * size, size))
+        self.pieces = []
+        for size, found in pieces.items():
+            keys, items, starts = zip(*sorted(found))
+            seen = np.zeros(1 << 20, bool)
+            seen[np.array(keys, np.uint64) & np.uint64(0xFFFFF)] = True
+            self.pieces.append((size, seen, np.array(keys, np.uint64), np.array(items), np.array(starts)))
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Distinct ``(item, position where the item would start)`` among all windows of a word sequence."""
@@ -91,10 +124,11 @@ class Items:
                     start, at, word = start[stay], at[stay], word[stay]
                     key = word if key is None else mix(key[stay] * _BASE + word)
                 at = at + ((word >> bits[step]) & np.uint64(1)).astype(np.int64)
-            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-            n = high - low
-            which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append(np.stack([items[which], np.repeat(start, n) - starts[which]], axis=1))
+            found.append(matches(key, start, keys, items, starts))
+        for size, seen, keys, items, starts in self.pieces:
+            key = shingles(words, size)
+            start = np.flatnonzero(seen[key & np.uint64(0xFFFFF)])
+            found.append(matches(key[start], start, keys, items, starts))
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -104,7 +138,7 @@ class Items:
         doc = document_of_word(w)
         for item, start in self.candidates(w.hashes).tolist():
             own = self.words[item]
-            most = int((1 - SIMILARITY) * len(own) + 1e-9)
+            most = edits_allowed(len(own))
             for d in {int(doc[min(max(at, 0), len(doc) - 1)]) for at in (start, start + len(own) // 2)}:
                 low, high = max(start - most, int(w.first[d])), min(start + len(own) + most, int(w.first[d + 1]))
                 edits, end = find(own.tolist(), w.hashes[low:high].tolist())

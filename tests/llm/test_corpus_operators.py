@@ -137,6 +137,19 @@ def test_benchmark_leaks_survive_edits(spark, nothing):
     assert decontamination.mark(rows, items.limit(0)).count() == 4
 
 
+def test_short_benchmark_items_are_found_wherever_they_are_edited(spark):
+    draw = random.Random(6)
+    items = {n: made_up_words(n, 100 + n) for n in range(8, 24)}
+    rows = []
+    for n, item in items.items():
+        for places in [range(n // 5), *(draw.sample(range(n), n // 5) for _ in range(9))]:
+            rows.append((n, " ".join(BASE[:30] + ["other" if i in places else w for i, w in enumerate(item)] + BASE[30:60])))
+            rows.append((n, " ".join(w for i, w in enumerate(item) if i not in places)))
+    known = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = decontamination.mark(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert [[x.item_id for x in r.leaks] for r in got] == [[r.doc_id] for r in got]
+
+
 def test_mix_meets_targets(docs, nothing):
     assert mixing.targets([100, 100, 10], [5, 2, 1], 150, 2) == pytest.approx([150 * 5 / 8, 150 * 2 / 8, 150 / 8])
     assert mixing.targets([10, 100], [5, 1], 110, 2) == [20, 90]
