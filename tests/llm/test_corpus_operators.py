@@ -150,6 +150,14 @@ def test_short_benchmark_items_are_found_wherever_they_are_edited(spark):
     assert [[x.item_id for x in r.leaks] for r in got] == [[r.doc_id] for r in got]
 
 
+def test_very_short_benchmark_items_are_found_as_exact_copies(spark):
+    items = spark.createDataFrame([(1, "What is a quark?"), (2, "Name seven rivers of the north coast")], "item_id long, text string")
+    rows = spark.createDataFrame([(1, "Well, what is a quark"), (2, "What is the quark?"), (3, "name seven rivers of the north coast."), (4, "name nine rivers of the north coast"),
+                                  (5, "What is"), (6, "a quark?")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in decontamination.mark(rows, items).collect()}
+    assert got == {1: [(1, 0)], 2: [], 3: [(2, 0)], 4: [], 5: [], 6: []}
+
+
 def test_mix_meets_targets(docs, nothing):
     assert mixing.targets([100, 100, 10], [5, 2, 1], 150, 2) == pytest.approx([150 * 5 / 8, 150 * 2 / 8, 150 / 8])
     assert mixing.targets([10, 100], [5, 1], 110, 2) == [20, 90]
