@@ -83,6 +83,17 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_are_found_up_to_the_least_similarity(spark):
+    draw, rows = random.Random(8), []
+    for i in range(800):
+        words = made_up_words(150, 1000 + i)
+        changed = set(draw.sample(range(150), 150 * (5, 10, 15, 20)[i % 4] // 100))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join("new" + w if j in changed else w for j, w in enumerate(words)))]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = Counter(i % 4 for i in range(800) if got[2 * i + 1] == 2 * i)
+    assert min(found[k] for k in range(4)) >= 0.97 * 200
+
+
 def test_repeated_passages_match_a_plain_search(docs, nothing, monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 1500)
     got = Counter(map(tuple, repeats.strip_repeats(docs).collect()))
