@@ -4,7 +4,8 @@ A word goes when it lies in a window of ``WINDOW`` consecutive words that also
 starts earlier in the corpus: in a document with a smaller id, or before in
 the same one.
 
-Documents are cut into batches by ranges of their id.  A batch sends the
+Documents are cut into batches by ranges of their id and by their bytes, each
+one file with one row group, which a single task reads.  A batch sends the
 sorted 64-bit hashes of its distinct windows, split by ranges of the hash; for
 each range one task sees which hashes an earlier batch has as well and returns
 one bit per hash.  The batch then marks its words.  So a passage found in
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from roadstats.session import new_run_dir
 
 WINDOW = 20
 BATCH_BYTES = 16 << 20
+ROW_GROUP_BYTES = 128 << 20
 
 
 def batches_in(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
@@ -46,6 +49,21 @@ def batches_in(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]
         yield held[0].column(0)[0].as_py(), pa.Table.from_batches(held)
 
 
+def numbered(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(range, id, text)`` with the range replaced by the number of a batch.
+
+    A batch ends with the text that fills it, so only its last text can be
+    large.  Later ranges and later batches have larger numbers.
+    """
+    before = 0
+    for batch in rows:
+        total = before + np.cumsum(pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.concatenate(([before], total))[:-1]
+        before = int(total[-1]) if len(total) else before
+        number = (batch.column(0).to_numpy().astype(np.int64) << 32) + starts // (2 * BATCH_BYTES)
+        yield pa.RecordBatch.from_arrays([pa.array(number), batch.column(1), batch.column(2)], ["batch", "id", "text"])
+
+
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows within a document, and the word at which each starts."""
     found, doc = shingles(w.hashes, size), document_of_word(w)
@@ -79,19 +97,23 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     work = new_run_dir(spark, "repeats")
     order = ["id", F.xxhash64("text")]
     (rows.repartitionByRange(parts, *order).sortWithinPartitions(*order, "text")
-     .select(F.spark_partition_id().alias("batch"), "id", "text").write.option("compression", "zstd").parquet(f"{work}/texts"))
-    texts = spark.read.schema("batch int, id long, text string").parquet(f"{work}/texts")
+     .select(F.spark_partition_id().alias("range"), "id", "text").mapInArrow(numbered, "batch long, id long, text string")
+     .sortWithinPartitions("batch", *order, "text")
+     .write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("batch").parquet(f"{work}/texts"))
+    texts = spark.read.schema("id long, text string, batch long").parquet(f"{work}/texts").select("batch", "id", "text")
     edges = (np.arange(1, parts, dtype=object) * (1 << 64) // parts).astype(np.uint64)
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, table in batches_in(rows):
             found = np.unique(np.concatenate([windows(w, size)[0] for _, _, w in slices(table.column(2))]))
             cuts = np.concatenate(([0], np.searchsorted(found, edges), [len(found)]))
-            yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "batch": pa.array([number] * parts, pa.int32()),
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "batch": pa.array([number] * parts, pa.int64()),
                                               "hashes": pa.array([found[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
 
     def compare(sent: pa.Table) -> pa.Table:
         sent = sent.sort_by("batch")
+        if len(sent.column("batch").unique()) < len(sent):
+            raise ValueError("several tasks read parts of one batch")
         hashes = [np.frombuffer(h.as_buffer(), np.uint64) for h in sent.column("hashes")]
         every = np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
@@ -101,8 +123,8 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         bits = [np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum([len(h) for h in hashes])[:-1])]
         return pa.table({"part": sent.column("part"), "batch": sent.column("batch"), "n": pa.array([len(h) for h in hashes], pa.int64()), "seen": pa.array(bits, pa.binary())})
 
-    (texts.mapInArrow(send, "part int, batch int, hashes binary").groupBy("part")
-     .applyInArrow(compare, "part int, batch int, n long, seen binary").withColumn("own", F.col("batch"))
+    (texts.mapInArrow(send, "part int, batch long, hashes binary").groupBy("part")
+     .applyInArrow(compare, "part int, batch long, n long, seen binary").withColumn("own", F.col("batch"))
      .repartition(parts, "own").write.partitionBy("own").parquet(f"{work}/seen"))
     seen_path = f"{work}/seen" if ":" in work else f"file://{work}/seen"
 

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadstats.llm import (decontamination, exact_dedup, language_model, licences, mixing, near_dedup, quality, repeats,
@@ -111,6 +112,26 @@ def test_repeated_passages_match_a_plain_search(docs, nothing, monkeypatch):
     assert repeats.strip_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_in_files_that_several_tasks_could_read(spark):
+    rows = [(i, " ".join(made_up_words(60, i % 900))) for i in range(1200)]
+    small = {"parquet.block.size": "50000", "spark.sql.files.maxPartitionBytes": "50000", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        got = {r.doc_id: r.n_removed for r in repeats.strip_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert got == {i: 60 if i >= 900 else 0 for i in range(1200)}
+
+
+def test_batches_end_with_the_text_that_fills_them(monkeypatch):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 50)
+    rows = pa.RecordBatch.from_pydict({"range": pa.array([1] * 6, pa.int32()), "id": range(6), "text": ["x" * 60, None, "x" * 900, "x", "x" * 20, "x" * 200]})
+    numbers = [n - (1 << 32) for b in repeats.numbered(iter([rows.slice(0, 2), rows.slice(2)])) for n in b.column(0).to_pylist()]
+    assert numbers == [0, 0, 0, 9, 9, 9]
+
+
 def test_words_holding_the_mark_keep_their_ids():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         encoder = token_files.WordEncoder(f.read(), 2)
