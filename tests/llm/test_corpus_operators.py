@@ -247,6 +247,21 @@ def test_licence_lines(spark, docs):
     assert got == {100: (1, "MIT"), 101: (0, "reserved")}
 
 
+def test_licence_families_are_told_apart(spark):
+    lines = {
+        "Released under the GNU General Public License, version 2.": "GPL-2.0", "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1", "Licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "ISC", "SPDX-License-Identifier: CC0-1.0": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Invented Public License, version 2.0.": "unknown",
+    }
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)] + [(100 + i, " ".join(made_up_words(30, i)) + " of the work to any") for i in range(60)], "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licences.find_licences(rows, licences.fit(rows)).collect()}
+    assert {x: got.get(i) for i, x in enumerate(lines)} == lines and len(got) == len(lines)
+
+
 def test_language_model_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LOOKUP", 40)
     monkeypatch.setattr(language_model, "SYMBOLS", 30)
