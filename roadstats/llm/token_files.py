@@ -40,8 +40,10 @@ MARK, WORDS_AT_ONCE = "|", 256
 class WordEncoder:
     """Token ids of texts, encoding each distinct word once.
 
-    Fits tokenizers that never join text across white space.  Words are known
-    by a 64-bit hash; beyond ``CACHED_WORDS`` the memory starts afresh.
+    Fits tokenizers that never join text across white space.  Those that also
+    always part punctuation from a letter before it need to learn a word only
+    once, whatever follows it.  Words are known by a 64-bit hash; beyond
+    ``CACHED_WORDS`` the memory starts afresh.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
@@ -50,6 +52,8 @@ class WordEncoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         #: Where the tokenizer ignores case, so may the memory, except next to text that could be a special token.
         self.ignores_case = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("AZ") == "az"
+        self.parts_punctuation = self.tokenizer.pre_tokenizer is not None and all(
+            len(self.tokenizer.pre_tokenizer.pre_tokenize_str(a + b)) == 2 for a in ("a", "9", "\u00e9") for b in map(chr, range(33, 127)) if not b.isalnum())
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.I)
         self.dtype = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
@@ -90,8 +94,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(ids, ids per document)`` of slices of a text column, an end id after each document."""
-        matches = "lower" if self.ignores_case and not any(self.special.search(t) for t in texts.to_pylist() if t) else "exact"
-        for _, _, w in slices(texts, matches):
+        plain = not any(self.special.search(t) for t in texts.to_pylist() if t)
+        for _, _, w in slices(texts, "lower" if self.ignores_case and plain else "exact", self.parts_punctuation and plain):
             hashes, example, which = np.unique(w.hashes, return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self.forget()
@@ -112,6 +116,11 @@ class WordEncoder:
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
+def encoder_for(tokenizer: str, end_id: int) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return _encoders.get((tokenizer, end_id)) or _encoders.setdefault((tokenizer, end_id), WordEncoder(tokenizer, end_id))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encode every text, write the files in ascending id order and return one row per part.
@@ -121,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     Rows with equal ids stay next to each other, ordered by text.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get((tokenizer, end_id)) or _encoders.setdefault((tokenizer, end_id), WordEncoder(tokenizer, end_id))
+        encoder = encoder_for(tokenizer, end_id)
         store, path = fs.FileSystem.from_uri(folder)
         part, own = TaskContext.get().partitionId(), uuid.uuid4().hex
         name = f"{path}/{part:06d}"

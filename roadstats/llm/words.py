@@ -34,6 +34,10 @@ _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 #: "exact" tells all bytes apart, "lower" ignores the case of A-Z, "loose" also punctuation after a word.
 CODES = {"exact": _BYTE_CODE, "lower": _BYTE_CODE[_LOWER], "loose": np.where(_PUNCTUATION, np.uint64(0), _BYTE_CODE[_LOWER])}
+#: Letters and digits that punctuation after them never joins: ASCII ones, and the letters from U+00C0 to U+00FF by their second byte.
+_LETTER = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_LATIN = np.array([0x80 <= i < 0xC0 and i not in (0x97, 0xB7) for i in range(256)])
+_MARK = _PUNCTUATION & ~_IS_SPACE & (np.arange(256) > 32) & (np.arange(256) < 127)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -57,7 +61,7 @@ class Words:
 
     __slots__ = ("data", "end", "first", "hashes", "start")
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, code: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, code: np.ndarray, apart: bool = False):
         n = len(data)
         space = _IS_SPACE[data]
         before, after = np.ones(n + 1, dtype=bool), np.ones(n + 1, dtype=bool)
@@ -65,6 +69,8 @@ class Words:
         before[bounds], after[bounds] = True, True
         self.start = np.flatnonzero(~space & before[:n])
         self.end = np.flatnonzero(~space & after[1:]) + 1
+        if apart:
+            self.start, self.end = punctuation_apart(data, self.start, self.end)
         self.first = np.searchsorted(self.start, bounds)
         self.data = data
         power, inverse = _powers_of_base(n)
@@ -73,8 +79,25 @@ class Words:
         self.hashes = mix((total[self.end] - total[self.start]) * inverse[self.start])
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, match: str = "exact") -> Iterator[tuple[int, int, Words]]:
-    """``(from_row, to_row, words)`` for consecutive slices of a text column; null counts as empty."""
+def punctuation_apart(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word positions in which ASCII punctuation after a word's last letter or digit is a word of its own."""
+    cut = end.copy()
+    ends = np.flatnonzero(_MARK[data[end - 1]])
+    while len(ends):
+        cut[ends] -= 1
+        ends = ends[cut[ends] > start[ends]]
+        ends = ends[_MARK[data[cut[ends] - 1]]]
+    last = data[cut - 1]
+    letter = _LETTER[last] | (_LATIN[last] & (data[cut - 2] == 0xC3))
+    at = np.flatnonzero((cut > start) & (cut < end) & letter)
+    return np.insert(start, at + 1, cut[at]), np.insert(end, at, cut[at])
+
+
+def slices(texts: pa.Array | pa.ChunkedArray, match: str = "exact", apart: bool = False) -> Iterator[tuple[int, int, Words]]:
+    """``(from_row, to_row, words)`` for consecutive slices of a text column; null counts as empty.
+
+    With ``apart``, punctuation at the end of a word becomes a word of its own.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -86,7 +109,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, match: str = "exact") -> Iterator[
     row = 0
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
-        yield row, to, Words(data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row], CODES[match])
+        yield row, to, Words(data[offsets[row]:offsets[to]], offsets[row:to + 1] - offsets[row], CODES[match], apart)
         row = to
 
 
