@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadstats.functions.predicates import c
 
 # A VIN has 17 characters drawn from digits and letters other than I, O and Q.
-VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"\A[A-HJ-NPR-Z0-9]{17}\z"
 
 
 def damage_level(scale: str | Column) -> Column:
@@ -20,7 +20,7 @@ def damage_level(scale: str | Column) -> Column:
 def zip5(zip_code: str | Column = "DRVR_ZIP") -> Column:
     """First five characters of the trimmed ZIP when all five are digits."""
     head = F.substring(F.trim(c(zip_code)), 1, 5)
-    return F.when(head.rlike(r"^[0-9]{5}$"), head)
+    return F.when(head.rlike(r"\A[0-9]{5}\z"), head)
 
 
 def normalized_vin(vin: str | Column = "VIN") -> Column:

@@ -23,6 +23,8 @@ PLACEHOLDERS = ("NA", "UNKNOWN", "OTHER", "NULL", "UNLICENSED")
 PASSENGER_CAR = r"PASSENGER\s*CAR"
 AIRBAG_NOT_DEPLOYED = r"NOT\s*DEPLOYED"
 INSURANCE_INCLUDE = (r"ON\s*INSURANCE", r"DRIVER'S\s+LICENSE\s+INSURANCE")
+#: The same wordings where the words may also touch.
+INSURANCE_INCLUDE_TOUCHING = (r"ON\s*INSURANCE", r"DRIVER'S\s*LICENSE\s*INSURANCE")
 INSURANCE_EXCLUDE = ("FAIL", "NO", "EXCLUDED")
 
 
@@ -60,7 +62,7 @@ def is_speeding(charge: str | Column = "CHARGE") -> Column:
     return F.coalesce(F.lower(c(charge)).contains("speed"), F.lit(False))
 
 
-def is_insurance_charge(charge: str | Column = "CHARGE") -> Column:
+def is_insurance_charge(charge: str | Column = "CHARGE", wordings: tuple[str, ...] = INSURANCE_INCLUDE) -> Column:
     """Charge text that shows proof of insurance.
 
     Upper-cased text equals INSURANCE or contains ON-INSURANCE or
@@ -69,7 +71,7 @@ def is_insurance_charge(charge: str | Column = "CHARGE") -> Column:
     """
     text = F.upper(c(charge))
     include = text == "INSURANCE"
-    for pattern in INSURANCE_INCLUDE:
+    for pattern in wordings:
         include = include | text.rlike(pattern)
     exclude = F.lit(False)
     for word in INSURANCE_EXCLUDE:

@@ -15,9 +15,10 @@ from roadstats.functions.predicates import is_fatal
 from roadstats.operators import profiling as p
 from roadstats.operators import quality
 from roadstats.plans import analyses as q
+from roadstats.plans import charges as charge_texts
 from roadstats.plans import domain as m
 from roadstats.plans import drilldown as d
-from roadstats.plans import places, report
+from roadstats.plans import hazards, places, release, report, revisions, risk, vehicles
 from roadstats.session import new_run_dir
 from roadstats.sources import ingest
 from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSON_KEY, PERSONS, RESTRICTIONS,
@@ -131,7 +132,7 @@ def crash_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crash_person_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return d.crash_lookup(_t(spark, folder, PERSONS))
+    return d.crash_rows(_t(spark, folder, PERSONS))
 
 
 def fatal_units_per_crash(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +313,60 @@ def vin_crash_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return m.vin_crash_clusters(_t(spark, folder, UNITS))
 
 
+# Hazards, vehicles and what was known when ---------------------------------------------------
+
+def crash_black_spots(spark: SparkSession, folder: str) -> DataFrame:
+    return hazards.crash_black_spots(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
+def fatal_condition_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return hazards.fatal_condition_patterns(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
+def fatal_crash_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.fatal_crash_risk(_t(spark, folder, SITES), _t(spark, folder, UNITS), _t(spark, folder, PERSONS))
+
+
+def vin_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.vin_misspellings(_t(spark, folder, UNITS))
+
+
+def vehicle_crash_series(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.vehicle_crash_series(_t(spark, folder, UNITS))
+
+
+def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.monthly_figure_revisions(_t(spark, folder, UNITS))
+
+
+def charge_unit_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.charge_unit_as_known(_t(spark, folder, CHARGES), _t(spark, folder, UNITS))
+
+
+def charge_wording_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_texts.charge_wording_catalogue(_t(spark, folder, CHARGES))
+
+
+def speeding_excess_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return charge_texts.speeding_excess_outcomes(_t(spark, folder, CHARGES), _t(spark, folder, UNITS))
+
+
+# Tables for others ---------------------------------------------------------------------------
+
+def unit_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the wide unit table under a fresh run folder, divided by crash year, and read it back."""
+    tables = {name: _t(spark, folder, name) for name in SCHEMAS}
+    return release.write_unit_facts(tables, f"{new_run_dir(spark, 'unit_facts')}/unit_facts")
+
+
+def public_release_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the released person records to a table of their own under a fresh run folder and read it back."""
+    released = release.public_persons(_t(spark, folder, PERSONS))
+    path = f"{new_run_dir(spark, 'public_release')}/persons"
+    released.write.parquet(path)
+    return spark.read.schema(released.schema).parquet(path)
+
+
 # Data quality ----------------------------------------------------------------------------
 
 def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.parsing import damage_level
-from roadstats.functions.predicates import (NO_CATEGORY, NO_LICENCE, NO_LICENCE_STATE,
+from roadstats.functions.predicates import (INSURANCE_INCLUDE, INSURANCE_INCLUDE_TOUCHING, NO_CATEGORY, NO_LICENCE, NO_LICENCE_STATE,
                                             airbag_not_deployed, is_fatal, is_hit_and_run,
                                             is_insurance_charge, is_passenger_car,
                                             is_property_damaged, is_speeding, is_two_wheeler,
@@ -335,8 +335,8 @@ def severe_units_without_property_damage(units: DataFrame, damages: DataFrame) -
     return severe.select(*KEY).join(damaged_crashes(damages), "CRASH_ID", "left_anti")
 
 
-def insurance_charges(charges: DataFrame) -> DataFrame:
-    return charges.where(is_insurance_charge()).select(*KEY)
+def insurance_charges(charges: DataFrame, wordings: tuple[str, ...] = INSURANCE_INCLUDE) -> DataFrame:
+    return charges.where(is_insurance_charge(wordings=wordings)).select(*KEY)
 
 
 def severe_damage_crashes(damages: DataFrame, units: DataFrame, charges: DataFrame,
@@ -349,7 +349,7 @@ def severe_damage_crashes(damages: DataFrame, units: DataFrame, charges: DataFra
     if as_asked:
         return insured_severe_damage_crashes(damages, units, charges)
     severe = severe_units_without_property_damage(units, damages)
-    kept = semi_join_all_keys_differ(severe, insurance_charges(charges), "CRASH_ID", "UNIT_NBR")
+    kept = semi_join_all_keys_differ(severe, insurance_charges(charges, INSURANCE_INCLUDE_TOUCHING), "CRASH_ID", "UNIT_NBR")
     return kept.agg(F.count_distinct("CRASH_ID").alias("count_analyze_crash_data"))
 
 
@@ -377,11 +377,11 @@ insured AS (
     AND NOT contains(upper(CHARGE), 'FAIL') AND NOT contains(upper(CHARGE), 'NO')
     AND NOT contains(upper(CHARGE), 'EXCLUDED'))
 """
-SEVERE_DAMAGE_CRASHES_SQL = _SEVERE_SQL + """
+SEVERE_DAMAGE_CRASHES_SQL = _SEVERE_SQL.replace("DRIVER''S\\s+LICENSE\\s+", "DRIVER''S\\s*LICENSE\\s*") + """
 SELECT count(DISTINCT s.CRASH_ID)::BIGINT AS count_analyze_crash_data
 FROM severe s JOIN insured i ON s.CRASH_ID <> i.CRASH_ID AND s.UNIT_NBR <> i.UNIT_NBR
 """
-INSURED_SEVERE_DAMAGE_CRASHES_SQL = _SEVERE_SQL + """
+INSURED_SEVERE_DAMAGE_CRASHES_SQL = _SEVERE_SQL.replace("DRIVER''S\\s+LICENSE\\s+", "DRIVER''S\\s*LICENSE\\s*") + """
 SELECT count(DISTINCT s.CRASH_ID)::BIGINT AS count_analyze_crash_data
 FROM severe s WHERE EXISTS (SELECT 1 FROM insured i
                             WHERE i.CRASH_ID = s.CRASH_ID AND i.UNIT_NBR = s.UNIT_NBR)

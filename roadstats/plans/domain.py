@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions.parsing import damage_level, label, utc_month, zip5
+from roadstats.functions.parsing import damage_level, label, normalized_vin, utc_month, zip5
 from roadstats.functions.predicates import (is_fatal, is_hit_and_run_loose, is_insurance_charge,
                                             is_property_damaged, is_speeding, is_two_wheeler)
 from roadstats.operators.versions import latest_per_key
@@ -278,9 +278,7 @@ def zip_heavy_hitters(persons: DataFrame, share: float = 0.01) -> DataFrame:
 
 def vin_repeat_vehicles(units: DataFrame) -> DataFrame:
     """Valid VINs (normalised) seen in at least two distinct crashes, with first and last crash time."""
-    return (units.select(F.col("VIN").alias("_raw"), "CRASH_ID", "CRASH_TS")
-            .withColumn("VIN", F.upper(F.trim("_raw")))
-            .where(F.col("VIN").rlike(r"^[A-HJ-NPR-Z0-9]{17}$"))
+    return (units.select(normalized_vin().alias("VIN"), "CRASH_ID", "CRASH_TS").where("VIN IS NOT NULL")
             .groupBy("VIN").agg(F.count_distinct("CRASH_ID").alias("crashes"),
                                 F.min("CRASH_TS").alias("first_crash_ts"),
                                 F.max("CRASH_TS").alias("last_crash_ts"))

@@ -7,12 +7,13 @@ repeats included; nothing is sampled or capped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions.predicates import (NO_LICENCE, airbag_not_deployed, is_fatal,
                                             is_hit_and_run, is_passenger_car, outside)
 from roadstats.plans.analyses import threshold
+from roadstats.sources.tables import PERSONS, sql_select_list
 
 
 def male_fatality_rows(persons: DataFrame, n: int = 2) -> DataFrame:
@@ -35,6 +36,10 @@ CRASH_LOOKUP_COLUMNS = ("CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "VEH_MAKE_ID
                         "VEH_HNR_FL", "TOT_INJRY_CNT", "DEATH_CNT", "LOAD_TS")
 
 
+def _crash(df: DataFrame, crash_id: int | None) -> Column:
+    return df.agg(F.min("CRASH_ID")).scalar() if crash_id is None else F.lit(threshold(crash_id, "crash_id")).cast("long")
+
+
 def crash_lookup(units: DataFrame, crash_id: int | None = None, cars_only: bool = False) -> DataFrame:
     """Every unit row of one crash (all versions and repeats), optionally passenger cars only.
 
@@ -42,19 +47,15 @@ def crash_lookup(units: DataFrame, crash_id: int | None = None, cars_only: bool
     subquery so the plan stays lazy.  The equality filter on ``CRASH_ID`` is
     pushed into the Parquet scan, where row-group statistics skip most files.
     """
-    if crash_id is None:
-        target = units.agg(F.min("CRASH_ID")).scalar()
-    else:
-        target = F.lit(threshold(crash_id, "crash_id")).cast("long")
-    rows = units.where(F.col("CRASH_ID") == target)
+    rows = crash_rows(units, crash_id)
     if cars_only:
         rows = rows.where(is_passenger_car())
     return rows.select(*CRASH_LOOKUP_COLUMNS)
 
 
-def crash_rows(df: DataFrame, crash_id: int) -> DataFrame:
-    """All rows of any extract that belong to one crash, every column kept."""
-    return df.where(F.col("CRASH_ID") == F.lit(threshold(crash_id, "crash_id")).cast("long"))
+def crash_rows(df: DataFrame, crash_id: int | None = None) -> DataFrame:
+    """All rows of any extract that belong to one crash, by default the one with the smallest id, every column kept."""
+    return df.where(F.col("CRASH_ID") == _crash(df, crash_id))
 
 
 def fatal_units_per_crash(units: DataFrame) -> DataFrame:
@@ -141,3 +142,6 @@ CHARGE_TEXT_SEARCH_SQL = """
 SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE, CITATION_NBR FROM crash_charges
 WHERE regexp_matches(lower(CHARGE), 'hit.*run')
 """
+CRASH_PERSON_LOOKUP_SQL = f"""
+SELECT {sql_select_list(PERSONS)} FROM crash_persons WHERE CRASH_ID = (SELECT min(CRASH_ID) FROM crash_persons)
+"""

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from roadstats.session import build_session
-from roadstats.sources.tables import SCHEMAS, TABLE_NAMES
+from roadstats.sources.tables import SCHEMAS
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -42,7 +42,7 @@ def scratch():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
