@@ -377,7 +377,7 @@ def person_orphan_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write curated and quarantined person rows in one pass under a fresh run folder; return the quarantine."""
     path = f"{new_run_dir(spark, 'person_orphan_quarantine')}/crash_persons_checked"
     quality.check_person_units(_t(spark, folder, PERSONS), _t(spark, folder, UNITS), path)
-    return (quality.read_quarantine(spark, path, "reason")
+    return (quality.read_quarantine(spark, path, "reason", SCHEMAS[PERSONS])
             .select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "LOAD_TS", "reason"))
 
 
@@ -385,7 +385,7 @@ def unit_row_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Write passing and failing unit rows in one pass under a fresh run folder; return the failures."""
     path = f"{new_run_dir(spark, 'unit_row_validation')}/crash_units_checked"
     quality.check_unit_rules(_t(spark, folder, UNITS), path)
-    return (quality.read_quarantine(spark, path, "reasons")
+    return (quality.read_quarantine(spark, path, "reasons", SCHEMAS[UNITS])
             .select("CRASH_ID", "UNIT_NBR", "LOAD_TS", F.split("reasons", ",").alias("reasons")))
 
 
@@ -403,15 +403,15 @@ def crash_extract_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def unit_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the unit extract, as one delivery, into a fresh current-unit table."""
     path = f"{new_run_dir(spark, 'unit_current')}/crash_units"
-    upsert.merge_latest(spark, _t(spark, folder, UNITS), path, UNIT_KEY)
-    return upsert.read_current(spark, path, SCHEMAS[UNITS])
+    upsert.merge_latest(_t(spark, folder, UNITS), path, UNIT_KEY)
+    return upsert.read_current(spark, path, SCHEMAS[UNITS], UNIT_KEY)
 
 
 def person_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the person extract, as one delivery, into a fresh current-person table."""
     path = f"{new_run_dir(spark, 'person_current')}/crash_persons"
-    upsert.merge_latest(spark, _t(spark, folder, PERSONS), path, PERSON_KEY)
-    return upsert.read_current(spark, path, SCHEMAS[PERSONS])
+    upsert.merge_latest(_t(spark, folder, PERSONS), path, PERSON_KEY)
+    return upsert.read_current(spark, path, SCHEMAS[PERSONS], PERSON_KEY)
 
 
 def _delivery_files(folder: str, name: str) -> str:
@@ -439,6 +439,12 @@ def hit_and_run_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.read_daily(spark, f"{run}/daily")
 
 
+def hit_and_run_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "hit_and_run_sightings")
+    feeds.stream_hit_and_run_sightings(spark, _delivery_files(folder, UNITS), f"{run}/table", f"{run}/checkpoint")
+    return feeds.read_sightings(spark, f"{run}/table")
+
+
 def crash_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "crash_summary_stream")
     sources = {n: _delivery_files(folder, n) for n in feeds.SUMMARY_TABLES}

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadstats.functions.parsing import utc_date
 from roadstats.sources.tables import UNIT_KEY
@@ -90,14 +91,19 @@ def write_checked(df: DataFrame, reason: Column, reason_col: str, path: str) ->
      .partitionBy(reason_col).parquet(path))
 
 
-def read_curated(spark, path: str, reason_col: str) -> DataFrame:
+def _read_checked(spark: SparkSession, path: str, reason_col: str, schema: StructType) -> DataFrame:
+    # The declared schema lets a table be read that no row was written to.
+    return spark.read.schema(StructType(list(schema.fields)).add(reason_col, "string")).parquet(path)
+
+
+def read_curated(spark: SparkSession, path: str, reason_col: str, schema: StructType) -> DataFrame:
     """The passing rows written by ``write_checked``, with their own columns only."""
-    return spark.read.parquet(path).where(F.col(reason_col) == PASSED).drop(reason_col)
+    return _read_checked(spark, path, reason_col, schema).where(F.col(reason_col) == PASSED).drop(reason_col)
 
 
-def read_quarantine(spark, path: str, reason_col: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, path: str, reason_col: str, schema: StructType) -> DataFrame:
     """The failing rows written by ``write_checked``, with the reason column."""
-    return spark.read.parquet(path).where(F.col(reason_col) != PASSED)
+    return _read_checked(spark, path, reason_col, schema).where(F.col(reason_col) != PASSED)
 
 
 def check_person_units(persons: DataFrame, units: DataFrame, path: str) -> None:

@@ -6,9 +6,7 @@ deaths come from the current version of its units.
 
 from __future__ import annotations
 
-from zoneinfo import available_timezones
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstats.functions.parsing import label, utc_date, utc_month
@@ -48,13 +46,25 @@ def crash_conditions_cube(sites: DataFrame, units: DataFrame) -> DataFrame:
                     (F.col("fatal_crashes") / F.col("crashes")).alias("fatal_share")))
 
 
+#: Names in the time zone database that Java's copy leaves out, with the name to use instead.
+OTHER_ZONES = {"GMT+0": "UTC", "GMT-0": "UTC", "EST": "-05:00", "MST": "-07:00", "HST": "-10:00", "ROC": "Asia/Taipei"}
+
+
+def known_zones(spark: SparkSession) -> list[str]:
+    """Names of the time zone database that Spark itself can convert to; its JVM always carries them."""
+    return sorted(z for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds() if not z.startswith("SystemV/"))
+
+
 def crash_local_hours(sites: DataFrame, units: DataFrame) -> DataFrame:
     """Crashes and fatal crashes by year, weekday (1 is Monday) and hour on the clock of the place.
 
     Crashes without units or without a known time zone are left out.
     """
-    zones = sorted(available_timezones() - {"Factory", "localtime"})
-    places = current_sites(sites).where(F.col("TIME_ZONE").isin(zones)).select("CRASH_ID", "TIME_ZONE")
+    zone = F.col("TIME_ZONE")
+    for name, same in OTHER_ZONES.items():
+        zone = F.when(F.col("TIME_ZONE") == name, same).otherwise(zone)
+    zones = [*known_zones(sites.sparkSession), *OTHER_ZONES]
+    places = current_sites(sites).where(F.col("TIME_ZONE").isin(zones)).select("CRASH_ID", zone.alias("TIME_ZONE"))
     local = (_crashes(units).where(F.col("_ts").isNotNull()).join(places, "CRASH_ID")
              .select("_fatal", F.from_utc_timestamp("_ts", F.col("TIME_ZONE")).alias("_local")))
     hour = F.pmod(F.floor(F.unix_micros("_local") / F.lit(HOUR_US)), F.lit(24)).cast("int")

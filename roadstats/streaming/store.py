@@ -1,21 +1,21 @@
-"""Parquet tables updated in place, one partition at a time.
-
-A store is a Parquet folder partitioned by ``key_bucket``, a hash of a key
-column.  An update recomputes only the buckets a delivery touches, writes
-them to a staging folder inside the store (names starting with ``_`` are
-invisible to readers), and swaps them in with a dynamic partition overwrite.
-Reading and writing the same files in one job is never needed, a failed run
-leaves the previous partitions in place, and replaying an update yields the
-same files' contents.
+"""Parquet tables that deliveries are added to, without touching what is stored.
+
+Every delivery becomes new files, so a small one writes little however large
+the table is, and a run that stops at any point leaves all earlier rows in
+place.  Readers choose what counts, such as the latest version of a key, so a
+delivery that is added twice changes no result.
+
+Tables from which only some keys are read back are partitioned by
+``key_bucket``, a hash of a key column.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 BUCKET = "key_bucket"
 
@@ -38,46 +38,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created in the same run."""
+    """Delete a folder this process created in the same run."""
     fs, hpath = _fs_path(spark, path)
     fs.delete(hpath, True)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The store's rows (with ``key_bucket``), or an empty frame of ``schema`` when absent."""
-    full = StructType(list(schema.fields)).add(BUCKET, IntegerType(), True)
-    if path_exists(spark, path):
-        return spark.read.schema(full).parquet(path)
-    return spark.createDataFrame([], full)
+    """The table's rows, or none if nothing was written yet."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def replace_buckets(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Overwrite exactly the ``key_bucket`` partitions present in ``rows``.
+def append(rows: DataFrame, path: str, part: str | None = None) -> None:
+    """Add ``rows`` as new files, partitioned by the column ``part``.
 
-    Buckets with no rows left would keep stale files, so callers pass every
-    touched bucket's full new contents (a touched bucket never becomes
-    empty: merges only add or replace rows).  A store that does not exist
-    yet is written directly.
+    Rebalancing lets adaptive execution write each partition from few tasks
+    (few files), while splitting one that a hot key has made large.
     """
-    if not path_exists(spark, path):
-        _write_buckets(rows, path)
-        return
-    staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
-    _write_buckets(rows, staging)
-    try:
-        _write_buckets(spark.read.parquet(staging), path)
-    finally:
-        remove_own_path(spark, staging)
+    if part is None:
+        rows.write.mode("append").parquet(path)
+    else:
+        rows.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(path)
 
 
-def _write_buckets(rows: DataFrame, path: str) -> None:
-    # Rebalancing on the bucket lets adaptive execution write each bucket
-    # from few tasks (few files) while splitting a bucket that a hot key has
-    # made large, instead of every task writing a file into every bucket.
-    (rows.hint("rebalance", BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+def parts_of(rows: DataFrame, part: str) -> list:
+    """The distinct values of a partition column; few by design, so safe to collect."""
+    return [r[0] for r in rows.select(part).distinct().collect()]
 
 
-def touched_buckets(rows: DataFrame) -> list[int]:
-    """Distinct buckets of ``rows``; at most the configured bucket count, so safe to collect."""
-    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
+def append_new(rows: DataFrame, path: str, identity: list[str], part: str) -> list:
+    """Append the rows whose ``identity`` (NULL equal to NULL) the table lacks; returns the partitions looked at.
+
+    Equal rows share a partition, so only the partitions present in ``rows``
+    are read back, and of those only the identity columns.
+    """
+    rows = rows.dropDuplicates(identity).persist()
+    try:
+        parts = parts_of(rows, part)
+        if parts:
+            stored = read_store(rows.sparkSession, path, rows.schema).where(F.col(part).isin(parts)).select(part, *identity)
+            same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in stored.columns])
+            append(rows.join(stored, same, "left_anti"), path, part)
+        return parts
+    finally:
+        rows.unpersist()

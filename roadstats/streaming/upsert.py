@@ -1,60 +1,35 @@
-"""Merging deliveries into current tables (latest version per key) and distinct-row tables."""
+"""Current tables kept from deliveries: the latest version of every key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadstats.operators.versions import latest_per_key
-from roadstats.streaming.store import (BUCKET, bucket_of, path_exists, read_store, replace_buckets,
-                                       touched_buckets)
+from roadstats.streaming.store import append, read_store
 
-DEFAULT_BUCKETS = 64
 
+def merge_latest(delivery: DataFrame, path: str, key: tuple[str, ...] | list[str], order_col: str = "LOAD_TS") -> None:
+    """Add a delivery to the current table at ``path``.
 
-def merge_latest(spark: SparkSession, delivery: DataFrame, path: str, key: list[str] | tuple[str, ...],
-                 order_col: str = "LOAD_TS", bucket_key: str = "CRASH_ID",
-                 buckets: int = DEFAULT_BUCKETS) -> list[int] | None:
-    """Merge ``delivery`` into the current table at ``path``: one row per key, greatest ``order_col``.
-
-    New keys are inserted and older stored versions replaced; a delivered
-    version older than the stored one changes nothing, and so do exact
-    repeats, so deliveries may arrive in any order and be replayed.  Only
-    the hash buckets of the delivered keys are read and rewritten.
-    Returns the touched buckets, or None when the store was created by this
-    delivery (every bucket is new).
+    Only the delivery's own latest versions are written.  Which version of a
+    key is current is decided when the table is read, so deliveries may come
+    in any order and be repeated.
     """
-    incoming = latest_per_key(delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets)),
-                              list(key) + [BUCKET], order_col)
-    return _merge(spark, incoming, path, delivery.schema,
-                  lambda both: latest_per_key(both, list(key) + [BUCKET], order_col))
-
+    append(latest_per_key(delivery, key, order_col), path)
 
-def merge_distinct(spark: SparkSession, delivery: DataFrame, path: str, bucket_key: str = "CRASH_ID",
-                   buckets: int = DEFAULT_BUCKETS) -> list[int] | None:
-    """Merge ``delivery`` into the distinct-row table at ``path`` (exact repeats kept once)."""
-    incoming = delivery.withColumn(BUCKET, bucket_of(bucket_key, buckets=buckets)).dropDuplicates()
-    return _merge(spark, incoming, path, delivery.schema, lambda both: both.dropDuplicates())
 
+def read_current(spark: SparkSession, path: str, schema, key: tuple[str, ...] | list[str], order_col: str = "LOAD_TS") -> DataFrame:
+    """One row per key of all deliveries merged so far: the one with the greatest ``order_col``."""
+    return latest_per_key(read_store(spark, path, schema), key, order_col)
 
-def _merge(spark: SparkSession, incoming: DataFrame, path: str, schema, combine) -> list[int] | None:
-    if not path_exists(spark, path):
-        replace_buckets(spark, incoming, path)
-        return None
-    incoming = incoming.persist()
-    try:
-        touched = touched_buckets(incoming)
-        if touched:
-            stored = read_store(spark, path, schema).where(F.col(BUCKET).isin(touched))
-            replace_buckets(spark, combine(stored.unionByName(incoming)), path)
-        return touched
-    finally:
-        incoming.unpersist()
 
+def compact(spark: SparkSession, path: str, new_path: str, schema, key: tuple[str, ...] | list[str], order_col: str = "LOAD_TS") -> None:
+    """Write the current rows to ``new_path``, without replaced versions and in fewer files.
 
-def read_current(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table without its bucket column."""
-    return read_store(spark, path, schema).drop(BUCKET)
+    Worth doing when reading has become slow.  The old table stays as it is;
+    later deliveries go to the new one.
+    """
+    append(read_current(spark, path, schema, key, order_col), new_path)
 
 
 def _current_sql(name: str, key: str) -> str:

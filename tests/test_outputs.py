@@ -157,8 +157,8 @@ def test_checked_tables_hold_every_row_once(spark, scratch, table):
     else:
         source, reason = units, "reasons"
         quality.check_unit_rules(source, f"{scratch}/checked")
-    curated = quality.read_curated(spark, f"{scratch}/checked", reason)
-    quarantine = quality.read_quarantine(spark, f"{scratch}/checked", reason)
+    curated = quality.read_curated(spark, f"{scratch}/checked", reason, source.schema)
+    quarantine = quality.read_quarantine(spark, f"{scratch}/checked", reason, source.schema)
     assert curated.columns == source.columns
     assert curated.count() + quarantine.count() == source.count()
     assert curated.unionByName(quarantine.drop(reason)).exceptAll(source).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from zoneinfo import available_timezones
 
 import pytest
 
@@ -59,6 +60,13 @@ def test_local_hours_follow_daylight_saving(spark, session_zone):
     assert got == [(2023, 7, 1, 2, 1), (2023, 7, 20, 1, 0), (2023, 7, 23, 1, 0)]
 
 
+def test_every_zone_of_the_database_is_known(spark):
+    zones = sorted(available_timezones() - {"Factory", "localtime"})
+    sites = make(spark, S, [{"CRASH_ID": i, "TIME_ZONE": z, "LOAD_TS": at(2024, 1, 1)} for i, z in enumerate(zones)])
+    got = places.crash_local_hours(sites, make(spark, U, [unit(i, at(2023, 7, 3, 4, 30)) for i in range(len(zones))])).collect()
+    assert sum(r.crashes for r in got) == len(zones)
+
+
 def test_county_spikes_need_a_year_before(spark):
     crashes = [(1, at(2020, 1, 5), "A")] + [(10 + i, at(2021, 1, 5), "a ") for i in range(2)] + [(20 + i, at(2020, 6, 5), "B") for i in range(9)]
     crashes += [(40, at(2021, 6, 30), "B"), (41, at(2021, 7, 1), "NA"), (42, at(2021, 7, 1), None)]

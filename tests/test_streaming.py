@@ -50,7 +50,7 @@ def test_unit_feed_resumes_without_loss_or_doubles(spark, scratch):
     got = feeds.read_history(spark, table, "crash_units")
     assert rows(got.toPandas()) == rows(units.distinct().toPandas())
     # A replayed batch adds nothing.
-    feeds.append_new_rows(spark, spark.read.parquet(paths[0]), table, ["CRASH_ID", "UNIT_NBR", "LOAD_TS"])
+    feeds.append_new_rows(spark.read.parquet(paths[0]), table, ["CRASH_ID", "UNIT_NBR", "LOAD_TS"])
     assert feeds.read_history(spark, table, "crash_units").count() == units.distinct().count()
 
 
@@ -70,11 +70,11 @@ def test_current_upsert_ignores_batch_order_and_replays(spark, scratch):
     late = units.where(F.col("LOAD_TS") >= F.lit("2021-01-01").cast("timestamp"))
     a, b = f"{scratch}/a", f"{scratch}/b"
     for delivery in (early, late, early):
-        upsert.merge_latest(spark, delivery, a, UNIT_KEY, buckets=8)
+        upsert.merge_latest(delivery, a, UNIT_KEY)
     for delivery in (late, early):
-        upsert.merge_latest(spark, delivery, b, UNIT_KEY, buckets=8)
-    got_a = upsert.read_current(spark, a, SCHEMAS["crash_units"])
-    got_b = upsert.read_current(spark, b, SCHEMAS["crash_units"])
+        upsert.merge_latest(delivery, b, UNIT_KEY)
+    got_a = upsert.read_current(spark, a, SCHEMAS["crash_units"], UNIT_KEY)
+    got_b = upsert.read_current(spark, b, SCHEMAS["crash_units"], UNIT_KEY)
     assert rows(got_a.toPandas()) == rows(got_b.toPandas())
     assert got_a.count() == units.select(*UNIT_KEY).distinct().count()
     latest = units.groupBy(*UNIT_KEY).agg(F.max("LOAD_TS").alias("LOAD_TS"))
@@ -83,8 +83,8 @@ def test_current_upsert_ignores_batch_order_and_replays(spark, scratch):
 
 def test_person_upsert_keeps_persons_without_units(spark, scratch):
     persons = read_table(spark, data_folder(SMALL), "crash_persons")
-    upsert.merge_latest(spark, persons, f"{scratch}/p", PERSON_KEY, buckets=4)
-    got = upsert.read_current(spark, f"{scratch}/p", SCHEMAS["crash_persons"])
+    upsert.merge_latest(persons, f"{scratch}/p", PERSON_KEY)
+    got = upsert.read_current(spark, f"{scratch}/p", SCHEMAS["crash_persons"], PERSON_KEY)
     assert got.count() == persons.select(*PERSON_KEY).distinct().count()
 
 
@@ -133,3 +133,44 @@ def test_daily_counts_take_very_late_rows_once(spark, scratch):
     delivery(2, datetime.datetime(2019, 1, 1), "c")  # an exact repeat of it
     got = sorted(tuple(r) for r in feeds.read_daily(spark, f"{scratch}/daily").collect())
     assert got == [(datetime.date(2019, 1, 1), 1), (datetime.date(2024, 12, 1), 1)]
+
+
+def test_small_deliveries_write_only_their_rows(spark, scratch):
+    units = read_table(spark, data_folder(SMALL), "crash_units")
+    few = units.orderBy("CRASH_ID", "UNIT_NBR").limit(10)
+    upsert.merge_latest(units, f"{scratch}/u", UNIT_KEY)
+    before = spark.read.parquet(f"{scratch}/u").count()
+    upsert.merge_latest(few, f"{scratch}/u", UNIT_KEY)
+    assert spark.read.parquet(f"{scratch}/u").count() - before <= 10
+    schema = SCHEMAS["crash_units"]
+    upsert.compact(spark, f"{scratch}/u", f"{scratch}/compact", schema, UNIT_KEY)
+    current = upsert.read_current(spark, f"{scratch}/u", schema, UNIT_KEY)
+    assert rows(spark.read.parquet(f"{scratch}/compact").toPandas()) == rows(current.toPandas())
+
+
+def test_small_deliveries_add_only_their_crashes_to_the_summary(spark, scratch):
+    tables = {n: read_table(spark, data_folder(SMALL), n) for n in feeds.SUMMARY_TABLES}
+    for n, table in tables.items():
+        table.coalesce(1).write.parquet(f"{scratch}/landing/{n}/a")
+    sources = {n: f"{scratch}/landing/{n}/*" for n in tables}
+    feeds.stream_crash_summary(spark, sources, f"{scratch}/stores", f"{scratch}/ck", buckets=4)
+    before = spark.read.parquet(f"{scratch}/stores/summary").count()
+    tables["crash_persons"].limit(3).coalesce(1).write.parquet(f"{scratch}/landing/crash_persons/b")
+    feeds.stream_crash_summary(spark, sources, f"{scratch}/stores", f"{scratch}/ck", buckets=4)
+    assert 1 <= spark.read.parquet(f"{scratch}/stores/summary").count() - before <= 3
+    expected = crash_summary(*tables.values())
+    assert rows(feeds.read_summary(spark, f"{scratch}/stores").select(*expected.columns).toPandas()) == rows(expected.toPandas())
+
+
+def test_sightings_appear_once_both_units_have_arrived(spark, scratch):
+    schema, vin, day = SCHEMAS["crash_units"], "1HGCM82633A004352", datetime.datetime(2020, 1, 1)
+
+    def deliver(name, *units):
+        filled = [{"CRASH_ID": c, "UNIT_NBR": u, "VIN": v, "VEH_HNR_FL": f, "CRASH_TS": day, "LOAD_TS": day} for c, u, v, f in units]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in filled], schema).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        feeds.stream_hit_and_run_sightings(spark, f"{scratch}/landing/*", f"{scratch}/t", f"{scratch}/ck", buckets=2)
+        return sorted(tuple(r)[1:] for r in feeds.read_sightings(spark, f"{scratch}/t").collect())
+
+    assert deliver("a", (1, 1, vin, "Y"), (1, 2, vin, "N"), (5, 1, "UNKNOWN", "Y"), (6, 1, "UNKNOWN", "N")) == []
+    assert deliver("b", (2, 1, vin.lower(), "y"), (2, 1, vin, None)) == [(1, 1, 2, 1)]
+    assert deliver("c", (1, 1, vin, "Y"), (2, 1, vin, "N"), (3, 1, vin, "Y")) == [(1, 1, 2, 1), (1, 1, 3, 1), (3, 1, 1, 1), (3, 1, 1, 2), (3, 1, 2, 1)]
