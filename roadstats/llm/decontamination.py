@@ -31,7 +31,6 @@ from roadstats.llm.tables import read
 from roadstats.llm.words import _BASE, Words, document_of_word, mix, shingles, slices
 
 SIMILARITY = 0.8
-LEAST_EDITED = 8
 WALKED = 24
 REPEATS = 16
 #: Each key takes one step of the walk from each of these ranges.
@@ -45,8 +44,8 @@ _BITS = _random.integers(0, 64, (REPEATS, STEPS[-1][1])).astype(np.uint64)
 
 
 def edits_allowed(n: int) -> int:
-    """Most edits of a passage that still counts as an item of ``n`` words; very short items must be there as they are."""
-    return int((1 - SIMILARITY) * n + 1e-9) if n >= LEAST_EDITED else 0
+    """Most edits of a passage that still counts as an item of ``n`` words; under five words there can be none."""
+    return int((1 - SIMILARITY) * n + 1e-9)
 
 
 def matches(key: np.ndarray, at: np.ndarray, keys: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -168,9 +167,8 @@ def mark(docs: DataFrame, items: DataFrame, item_id: str = "item_id", text_col:
 
     Each leak has the item's id, its edits (in words), its number of words and
     the word at which the passage ends.  Case and punctuation after words do
-    not count.  Items under eight words are too short to tell an edited leak
-    from chance, so only exact copies of them count; items without words are in
-    no text, and null texts contain nothing.  A column named ``leaks`` is
+    not count.  Of items under five words only exact copies count; items without
+    words are in no text, and null texts contain nothing.  A column named ``leaks`` is
     replaced.
     """
     docs = docs.drop("leaks")

@@ -95,6 +95,18 @@ def test_near_copies_are_found_up_to_the_least_similarity(spark):
     assert min(found[k] for k in range(4)) >= 0.97 * 200
 
 
+def test_short_near_copies_are_found(spark):
+    draw, rows, sizes = random.Random(9), [], (5, 8, 10, 15, 20, 30, 36)
+    for i in range(7 * 150):
+        n = sizes[i % 7]
+        words = made_up_words(n, 5000 + i)
+        changed = set(draw.sample(range(n), n // 5))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join("new" + w if j in changed else w for j, w in enumerate(words)))]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = Counter(sizes[i % 7] for i in range(7 * 150) if got[2 * i + 1] == 2 * i)
+    assert min(found[n] for n in sizes) >= 0.97 * 150
+
+
 def test_repeated_passages_match_a_plain_search(docs, nothing, monkeypatch):
     monkeypatch.setattr(repeats, "BATCH_BYTES", 1500)
     got = Counter(map(tuple, repeats.strip_repeats(docs).collect()))
@@ -182,12 +194,12 @@ def test_short_benchmark_items_are_found_wherever_they_are_edited(spark):
     assert [[x.item_id for x in r.leaks] for r in got] == [[r.doc_id] for r in got]
 
 
-def test_very_short_benchmark_items_are_found_as_exact_copies(spark):
-    items = spark.createDataFrame([(1, "What is a quark?"), (2, "Name seven rivers of the north coast")], "item_id long, text string")
+def test_very_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "What is a quark?"), (2, "Name seven rivers of the north coast"), (3, "Count all red boats")], "item_id long, text string")
     rows = spark.createDataFrame([(1, "Well, what is a quark"), (2, "What is the quark?"), (3, "name seven rivers of the north coast."), (4, "name nine rivers of the north coast"),
-                                  (5, "What is"), (6, "a quark?")], "doc_id long, text string").coalesce(1)
+                                  (5, "What is"), (6, "a quark?"), (7, "name nine lakes of the north coast"), (8, "count all red cars")], "doc_id long, text string").coalesce(1)
     got = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in decontamination.mark(rows, items).collect()}
-    assert got == {1: [(1, 0)], 2: [], 3: [(2, 0)], 4: [], 5: [], 6: []}
+    assert got == {1: [(1, 0)], 2: [], 3: [(2, 0)], 4: [(2, 1)], 5: [], 6: [], 7: [], 8: []}
 
 
 def test_mix_meets_targets(docs, nothing):
