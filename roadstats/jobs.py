@@ -18,7 +18,7 @@ from roadstats.plans import analyses as q
 from roadstats.plans import charges as charge_texts
 from roadstats.plans import domain as m
 from roadstats.plans import drilldown as d
-from roadstats.plans import hazards, places, release, report, revisions, risk, vehicles
+from roadstats.plans import hazards, outlook, places, release, report, revisions, risk, vehicles
 from roadstats.session import new_run_dir
 from roadstats.sources import ingest
 from roadstats.sources.tables import (CHARGES, DAMAGES, ENDORSEMENTS, PERSON_KEY, PERSONS, RESTRICTIONS,
@@ -351,6 +351,19 @@ def speeding_excess_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return charge_texts.speeding_excess_outcomes(_t(spark, folder, CHARGES), _t(spark, folder, UNITS))
 
 
+def county_crash_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.county_crash_forecast(_t(spark, folder, SITES), _t(spark, folder, UNITS))
+
+
+def delivery_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.delivery_label_drift({name: _t(spark, folder, name) for name in (UNITS, PERSONS, SITES)})
+
+
+def extract_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of every extract as delivered, read from the files and not from the declared schemas."""
+    return p.schema_rows({name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SCHEMAS})
+
+
 # Tables for others ---------------------------------------------------------------------------
 
 def unit_fact_table(spark: SparkSession, folder: str) -> DataFrame:

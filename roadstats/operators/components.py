@@ -17,7 +17,7 @@ adaptive execution, so a hot member or node does not fill one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadstats.session import new_run_dir
@@ -44,18 +44,22 @@ def connected_components(edges: DataFrame, node: str, member: str) -> DataFrame:
         df.write.parquet(f"{work}/{name}")
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
+    def marked(df: DataFrame, name: str) -> tuple[DataFrame, dict]:
+        """The links written, with their number and the sum of their hashes, taken while writing."""
+        mark = Observation()
+        links = written(df.observe(mark, F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")), name)
+        return links, mark.get
+
     e = written(edges.where(F.col(node).isNotNull() & F.col(member).isNotNull())
                 .select(F.col(node).alias("n"), F.col(member).alias("m")).distinct(), "edges")
     hubs = e.groupBy("m").agg(F.min("n").alias("v"))
-    links = written(e.join(hubs, "m").select(F.col("n").alias("u"), "v").where("u != v").distinct(), "round-0")
-    mark = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-    last, rounds = mark(links), 0
-    while last[0]:
+    links, last = marked(e.join(hubs, "m").select(F.col("n").alias("u"), "v").where("u != v").distinct(), "round-0")
+    rounds = 0
+    while last["n"]:
         rounds += 1
         larger = _relink(links, greater=True)
-        links = written(_relink(larger, greater=False), f"round-{rounds}")
+        links, now = marked(_relink(larger, greater=False), f"round-{rounds}")
         remove_own_path(spark, f"{work}/round-{rounds - 1}")
-        now = mark(links)
         if now == last:
             break
         last = now

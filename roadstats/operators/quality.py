@@ -17,28 +17,31 @@ from roadstats.functions.parsing import utc_date
 from roadstats.sources.tables import UNIT_KEY
 
 
-def _unit_keys(units: DataFrame, key: list[str]) -> DataFrame:
-    return units.select(*key).distinct().withColumn("_found", F.lit(True))
+def integrity_counts(tables: dict[str, DataFrame], units: DataFrame, key: list[str]) -> DataFrame:
+    """Per table: rows, rows with a NULL key part and rows whose non-NULL key no unit row has.
 
-
-def integrity_counts(table: DataFrame, units: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Rows, rows with a NULL key part and rows whose non-NULL key no unit row has."""
+    All tables meet the units in one aggregation by key, which counts a
+    repeated key once per task before anything is shuffled.
+    """
+    every = reduce(DataFrame.unionByName, [df.select(*key, F.lit(name).alias("_table")) for name, df in {"": units, **tables}.items()])
+    by_key = every.groupBy(*key).agg(*[F.count(F.when(F.col("_table") == name, 1)).alias(f"_in_{name}") for name in ("", *tables)])
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-    marked = table.select(*key).join(_unit_keys(units, key), key, "left")
-    return marked.agg(
-        F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(null_key, 1)).alias("null_key_rows"),
-        F.count(F.when(~null_key & F.col("_found").isNull(), 1)).alias("orphan_rows"))
+    orphan = ~null_key & (F.col("_in_") == 0)
+
+    def total(name: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(f"_in_{name}"))), F.lit(0)).cast("long")
+
+    counts = [F.struct(F.lit(name).alias("table_name"), total(name, F.lit(True)).alias("rows"), total(name, null_key).alias("null_key_rows"),
+                       total(name, orphan).alias("orphan_rows")) for name in tables]
+    return by_key.agg(F.array(*counts).alias("_counts")).select(F.explode("_counts").alias("_row")).select("_row.*")
 
 
 def referential_integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per dependent extract: rows, NULL-key rows and rows whose unit (or crash) is unknown."""
     units = tables["crash_units"]
-    parts = []
-    for name in ("crash_persons", "crash_charges", "licence_endorsements", "licence_restrictions"):
-        parts.append(integrity_counts(tables[name], units, list(UNIT_KEY), name))
-    parts.append(integrity_counts(tables["crash_damages"], units, ["CRASH_ID"], "crash_damages"))
-    return reduce(DataFrame.unionByName, parts)
+    of_units = {name: tables[name] for name in ("crash_persons", "crash_charges", "licence_endorsements", "licence_restrictions")}
+    return (integrity_counts(of_units, units, list(UNIT_KEY))
+            .unionByName(integrity_counts({"crash_damages": tables["crash_damages"]}, units, ["CRASH_ID"])))
 
 
 def split_orphans(persons: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -421,18 +421,12 @@ WHERE regexp_matches(VIN, '^[A-HJ-NPR-Z0-9]{17}$') GROUP BY 1 HAVING count(DISTI
 def vin_crash_clusters(units: DataFrame) -> DataFrame:
     """Crashes linked, directly or through a chain, by sharing a valid VIN.
 
-    Only VINs seen in two or more crashes can link anything, so the graph is
-    cut to those first.  Output: each linked crash, its cluster's smallest
-    CRASH_ID and the cluster's size (at least 2).
+    Output: each linked crash, its cluster's smallest CRASH_ID and the
+    cluster's size (at least 2).
     """
-    from roadstats.functions.parsing import normalized_vin
     from roadstats.operators.components import connected_components
-    edges = (units.select("CRASH_ID", normalized_vin().alias("_vin"))
-             .where(F.col("_vin").isNotNull()).distinct())
-    shared = edges.groupBy("_vin").agg(F.count(F.lit(1)).alias("_crashes")).where(F.col("_crashes") >= 2)
-    linked = edges.join(shared.select("_vin"), "_vin", "left_semi")
-    labels = connected_components(linked, "CRASH_ID", "_vin")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = connected_components(units.select("CRASH_ID", normalized_vin().alias("_vin")), "CRASH_ID", "_vin")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")).where("cluster_size > 1")
     return (labels.join(sizes, "label")
             .select("CRASH_ID", F.col("label").alias("cluster_id"), "cluster_size"))
 

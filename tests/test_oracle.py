@@ -17,7 +17,7 @@ from tests.conftest import data_folder, duck_for
 from tests.normalize import rows
 
 MODULES = ["roadstats.plans.analyses", "roadstats.plans.drilldown", "roadstats.plans.domain", "roadstats.plans.charges",
-           "roadstats.plans.hazards", "roadstats.plans.release", "roadstats.plans.revisions", "roadstats.plans.vehicles",
+           "roadstats.plans.hazards", "roadstats.plans.outlook", "roadstats.plans.release", "roadstats.plans.revisions", "roadstats.plans.vehicles",
            "roadstats.plans.report", "roadstats.operators.profiling", "roadstats.operators.quality",
            "roadstats.streaming.feeds", "roadstats.streaming.upsert", "roadstats.sources.ingest"]
 
