@@ -259,6 +259,14 @@ def test_licence_lines(spark, docs):
     assert got == {100: (1, "MIT"), 101: (0, "reserved")}
 
 
+def test_a_corpus_of_licence_lines_keeps_them_all(spark):
+    lines = ["All rights reserved.", "Released under the MIT License.", "All rights reserved."]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: r.family for r in licences.find_licences(rows, licences.fit(rows)).collect()} == {0: "reserved", 1: "MIT", 2: "reserved"}
+    nothing = rows.limit(0)
+    assert licences.find_licences(nothing, licences.fit(nothing)).count() == 0
+
+
 def test_licence_families_are_told_apart(spark):
     lines = {
         "Released under the GNU General Public License, version 2.": "GPL-2.0", "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
