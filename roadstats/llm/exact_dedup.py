@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from roadstats.llm.tables import WHITE_SPACE, read, text_or_empty, written
 
 PREFIX_CHARS = 64
+#: Bits that mark shared lengths and prefixes, 64 in a row of the table that is broadcast (at most 524,288 rows).
+MARKS = 1 << 25
 
 
 def normalised(text: str | Column) -> Column:
@@ -22,6 +24,19 @@ def normalised(text: str | Column) -> Column:
     return F.regexp_replace(text_or_empty(text), WHITE_SPACE, " ")
 
 
+def with_shared_marks(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``shared``: true where another row has the same ``size`` and ``prefix``.
+
+    Keys are marked by one bit each.  Where two keys fall on one bit, a row can
+    be marked though it is alone; no shared one is ever missed.
+    """
+    bit = F.pmod(F.xxhash64("size", "prefix"), F.lit(MARKS))
+    marks = (rows.groupBy("size", "prefix").agg(F.count("*").alias("n")).where("n > 1").select(bit.alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("mark")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")))
+    return (rows.withColumn("bit", bit).join(F.broadcast(marks), F.shiftright("bit", 6) == F.col("mark"), "left")
+            .withColumn("shared", F.coalesce(F.getbit("bits", (F.col("bit") % 64).cast("int")) == 1, F.lit(False))))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``, without its text, with ``keep_id``, ``group_size`` and ``kept``.
 
@@ -34,10 +49,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.struct(*carried).alias("row"), normalised(text_col).alias("content"))
     rows = rows.select("row", "content", F.length("content").alias("size"),
                        F.xxhash64(F.substring("content", 1, PREFIX_CHARS)).alias("prefix"))
-    shared = rows.groupBy("size", "prefix").agg(F.count("*").alias("n")).where("n > 1")
-    full = F.when(F.col("n").isNotNull(), F.sha2("content", 256))
-    hashed = written(rows.join(shared, ["size", "prefix"], "left")
-                     .select("row", full.alias("full"), F.monotonically_increasing_id().alias("nth")), "exact-dedup")
+    hashed = written(with_shared_marks(rows).select("row", F.when(F.col("shared"), F.sha2("content", 256)).alias("full"),
+                                                    F.monotonically_increasing_id().alias("nth")), "exact-dedup")
     order = F.struct(F.col(f"row.{id_col}").isNull().alias("last"), F.col(f"row.{id_col}").alias("id"), "nth")
     groups = (hashed.where("full is not null").groupBy("full")
               .agg(F.min(order).alias("first"), F.count("*").alias("n")))

@@ -75,6 +75,25 @@ def test_exact_duplicates(docs, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("marks", [64, 1 << 25])
+def test_exact_duplicates_match_a_plain_search(spark, monkeypatch, marks):
+    monkeypatch.setattr(exact_dedup, "MARKS", marks)
+    draw, start = random.Random(4), "the same first words in every text " * 3
+    texts = [draw.choice(["", start]) + " ".join(draw.choices(["a", "b", "c  d", "\t"], k=draw.randrange(5))) for _ in range(600)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", text), []).append(i)
+    want = {(i, ids[0], len(ids), i == ids[0]) for ids in groups.values() for i in ids}
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(rows).collect()} == want
+
+
+def test_texts_are_not_shuffled_to_find_exact_duplicates(spark, docs):
+    rows = docs.selectExpr("text content", "length(text) size", "xxhash64(substring(text, 1, 64)) prefix")
+    plan = exact_dedup.with_shared_marks(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_near_duplicates(docs, nothing):
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
     assert got[1] == got[2] == got[3] == 1
