@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roadstats.llm import (decontamination, exact_dedup, language_model, licences, mixing, near_dedup, quality, repeats,
                            sharding, token_files)
@@ -301,6 +302,24 @@ def test_licence_families_are_told_apart(spark):
     assert {x: got.get(i) for i, x in enumerate(lines)} == lines and len(got) == len(lines)
 
 
+def test_the_classifier_knows_licences_in_sentences_it_was_not_trained_on(spark):
+    lines = {
+        "You may redistribute this file under version 3 of the GNU Affero General Public License.": "AGPL-3.0",
+        "Published under the Apache 2.0 license by its authors.": "Apache-2.0", "Code is available under GPLv3.": "GPL-3.0",
+        "This library is covered by the GNU Lesser General Public License v2.1.": "LGPL-2.1", "Use of this source code is governed by a BSD-style license.": "BSD",
+        "Dual-licensed; choose the Mozilla Public License 2.0 if unsure.": "MPL-2.0", "The text is available under the terms of the GNU GPL, version 2.0.": "GPL-2.0",
+        "Photos: Creative Commons Attribution-ShareAlike 4.0 International.": "CC-BY-SA-4.0", "The author waived all rights under CC0 1.0 Universal.": "CC0-1.0",
+        "Licensed under the GNU General Public License, version 4.": "unknown",
+    }
+    assert not set(lines) & {x for family in licences.NAMES for x in licences.statements(family)}
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)] + [(100 + i, " ".join(made_up_words(30, i)) + " of the work to any") for i in range(60)], "doc_id long, text string")
+    model = licences.fit(rows)
+    got = {r.doc_id: r.family for r in licences.find_licences(rows, model).collect()}
+    assert {x: got.get(i) for i, x in enumerate(lines)} == lines and len(got) == len(lines)
+    likely = rows.where("doc_id < 9").select("doc_id", model.probabilities(licences.words(F.col("text"))).alias("p")).collect()
+    assert [licences.CLASSES[int(np.argmax(r.p))] for r in sorted(likely)] == list(lines.values())[:9]
+
+
 def test_language_model_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "LOOKUP", 40)
     monkeypatch.setattr(language_model, "SYMBOLS", 30)
