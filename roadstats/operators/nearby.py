@@ -4,7 +4,9 @@ The globe is cut into bands of latitude as high as the radius, and each band
 into cells about as wide, so cells grow in degrees towards the poles and close
 the circle at 180 degrees.  A place lies in one cell and looks for others in
 the cells that its radius can reach; the exact distance decides.  The join is
-on equal cells, so Spark splits a crowded cell like any skewed key.
+on equal cells, so Spark splits a crowded cell like any skewed key.  It is a
+merge join: a place becomes about ten rows here, which Spark's size estimates
+leave out, so it would collect and broadcast far more than it expects.
 """
 
 from __future__ import annotations
@@ -59,4 +61,4 @@ def places_within(places: DataFrame, others: DataFrame, radius_m: float, lat: st
     cells = _cells_in(F.col("_band"), height)
     lying = lying.withColumn("_cell", F.pmod(_cell(F.col(prefix + lon), cells), cells))
     close = distance_m(F.col(lat), F.col(lon), F.col(prefix + lat), F.col(prefix + lon)) <= radius_m
-    return looking.join(lying, ["_band", "_cell"]).where(close).drop("_band", "_cell")
+    return looking.join(lying.hint("merge"), ["_band", "_cell"]).where(close).drop("_band", "_cell")

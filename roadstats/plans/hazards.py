@@ -30,15 +30,19 @@ def crash_black_spots(sites: DataFrame, units: DataFrame, radius_m: float = 100.
 
     Crashes at the same position become one place first, so a busy junction
     costs one row, and only places that reach ``least`` are compared again.
+    Those are written first, as three steps need them.
     """
     deaths = current_units(units).groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").alias("_deaths"))
     at = current_sites(sites).select("CRASH_ID", F.col("LATITUDE").alias("lat"), F.col("LONGITUDE").alias("lon"))
     at = at.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180) & ~((F.col("lat") == 0) & (F.col("lon") == 0)))
-    places = (at.join(deaths, "CRASH_ID", "left").groupBy("lat", "lon")
+    places = (at.join(deaths.hint("merge"), "CRASH_ID", "left").groupBy("lat", "lon")
               .agg(F.min("CRASH_ID").alias("id"), F.count("*").alias("n"), F.coalesce(F.sum("_deaths"), F.lit(0)).alias("deaths")))
     busy = (places_within(places.select("lat", "lon", "id"), places.drop("id"), radius_m)
             .groupBy("lat", "lon", "id").agg(F.sum("near_n").alias("crashes"), F.sum("near_deaths").alias("deaths"))
             .where(F.col("crashes") >= least))
+    path = f"{new_run_dir(units.sparkSession, 'black_spots')}/busy"
+    busy.write.parquet(path)
+    busy = units.sparkSession.read.schema(busy.schema).parquet(path)
     rivals = busy.select("lat", "lon", "id", "crashes")
     beaten = (places_within(rivals, rivals, radius_m)
               .where((F.col("near_crashes") > F.col("crashes")) | ((F.col("near_crashes") == F.col("crashes")) & (F.col("near_id") < F.col("id"))))

@@ -53,6 +53,11 @@ def test_black_spots(spark):
     assert got == [(30, 40.0, -180.0, 4, 1), (5, 30.0 + step, -97.0, 10, 12)]
 
 
+def test_places_are_not_broadcast(spark):
+    places = spark.range(10).selectExpr("id", "30 + id / 10 AS lat", "-97D AS lon")
+    assert "Broadcast" not in places_within(places, places, 100.0)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_black_spots_without_crashes(spark):
     assert hazards.crash_black_spots(make(spark, S, []), make(spark, U, [])).count() == 0
 
