@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -54,7 +54,8 @@ def fatal_crash_risk(sites: DataFrame, units: DataFrame, persons: DataFrame, spl
     crash gets their smoothed fatal share.
     """
     spark = units.sparkSession
-    path = f"{new_run_dir(spark, 'fatal_crash_risk')}/crashes"
+    work = new_run_dir(spark, "fatal_crash_risk")
+    path = f"{work}/crashes"
     features = crash_features(sites, units, persons).withColumn("earlier", F.col("crash_ts") < F.lit(split))
     features.write.parquet(path)
     crashes = spark.read.schema(features.schema).parquet(path)
@@ -66,4 +67,6 @@ def fatal_crash_risk(sites: DataFrame, units: DataFrame, persons: DataFrame, spl
         CountVectorizer(inputCol="features", outputCol="vector", binary=True, minDF=LEAST_CRASHES, vocabSize=MOST_FEATURES),
         LogisticRegression(featuresCol="vector", labelCol="label", regParam=SMOOTHING, standardization=False, maxIter=50),
     ]).fit(earlier.withColumn("label", F.col("fatal").cast("double")))
-    return model.transform(later).select("CRASH_ID", "fatal", vector_to_array("probability")[1].alias("risk"))
+    # A fitted model holds on to its session, which can't be sent to tasks once it has observed a query; a stored one doesn't.
+    model.save(f"{work}/model")
+    return PipelineModel.load(f"{work}/model").transform(later).select("CRASH_ID", "fatal", vector_to_array("probability")[1].alias("risk"))

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roadstats.operators.nearby import places_within
@@ -106,6 +107,15 @@ def test_risk_is_learnt_from_earlier_crashes_only(spark):
     assert again == pytest.approx({i: r.risk for i, r in got.items()})
 
 
+def test_risk_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    units = make(spark, U, [unit(i, at(2024 if i % 2 else 2022, 3, 1), int(i % 8 < 2)) for i in range(400)])
+    got = risk.fatal_crash_risk(make(spark, S, []), units, make(spark, P, [])).collect()
+    assert {r.CRASH_ID for r in got} == set(range(1, 400, 2)) and all(0 < r.risk < 1 for r in got)
+
+
 def test_risk_without_a_lesson(spark):
     none = make(spark, S, []), make(spark, P, [])
     got = risk.fatal_crash_risk(none[0], make(spark, U, [unit(1, at(2024, 1, 1), 1), unit(2, at(2023, 12, 31, 23, 59))]), none[1])
