@@ -7,11 +7,28 @@ from pyspark.sql import functions as F
 
 from roadstats.functions.parsing import normalized_vin
 from roadstats.plans.domain import current_units
+from roadstats.session import new_run_dir
 
 FULL, SHORTEST = 17, 11
+#: Places of a VIN in blocks of three, by their first place.
+BLOCKS = {first: range(first, min(first + 3, FULL + 1)) for first in range(1, FULL + 1, 3)}
 DAY_US = 86_400_000_000
 
 
+def _masked(first: int, places: int) -> Column:
+    return F.overlay("VIN", F.lit("*" * places), F.lit(first))
+
+
+def nearly_equal(full: DataFrame) -> DataFrame:
+    """Full VINs that agree with another one in all blocks but ``block``; ``rest`` is the hash of the others.
+
+    VINs must not repeat.  Each is sent once per block, with its other columns.
+    """
+    others = F.array(*[F.struct(F.lit(first).alias("block"), F.xxhash64(_masked(first, len(places))).alias("rest")) for first, places in BLOCKS.items()])
+    return (full.select("*", F.inline(others)).repartition("block", "rest")
+            .withColumn("n", F.count("*").over(Window.partitionBy("block", "rest"))).where("n > 1").drop("n"))
+
+
 def vin_misspellings(units: DataFrame) -> DataFrame:
     """Pairs of VINs that differ in one of 17 places (``replaced``), or of which one is cut short (``cut``).
 
@@ -19,24 +36,32 @@ def vin_misspellings(units: DataFrame) -> DataFrame:
     VIN has 11 to 16 characters and counts only if a single full VIN begins
     with it.
 
-    VINs that differ in one place are equal once that place is masked, so each
-    VIN is sent under its 17 masks.  At most 36 VINs share a mask, one for each
-    character, so pairs are built inside small groups and nothing is compared
-    with all.
+    VINs that differ in one place agree in all ``BLOCKS`` of places but
+    one, so each VIN is sent once per block, under the hash of its other blocks.
+    The few that meet others there are compared place by place: equal once that
+    place is masked.  At most 36 VINs share a mask, one for each character, so
+    pairs are built inside small groups and nothing is compared with all.
     """
+    path = f"{new_run_dir(units.sparkSession, 'vin_misspellings')}/vins"
     known = (current_units(units).select(F.upper(F.trim("VIN")).alias("VIN"), "CRASH_ID").where(F.col("VIN").rlike(rf"\A[A-Z0-9]{{{SHORTEST},{FULL}}}\z"))
              .groupBy("VIN").agg(F.count_distinct("CRASH_ID").alias("crashes")))
+    known.write.parquet(path)
+    known = units.sparkSession.read.schema(known.schema).parquet(path)
     full, short = known.where(F.length("VIN") == FULL), known.where(F.length("VIN") < FULL)
 
-    masks = F.array(*[F.overlay("VIN", F.lit("*"), F.lit(i)) for i in range(1, FULL + 1)])
-    groups = (full.select(F.struct("VIN", "crashes").alias("own"), F.explode(masks).alias("mask")).groupBy("mask")
+    near = nearly_equal(full)
+    masks = F.create_map(*(x for first, places in BLOCKS.items() for x in (F.lit(first), F.array(*[_masked(i, 1) for i in places]))))
+    groups = (near.select("block", "rest", F.struct("VIN", "crashes").alias("own"), F.explode(F.element_at(masks, F.col("block"))).alias("mask")).groupBy("block", "rest", "mask")
               .agg(F.array_sort(F.collect_list("own")).alias("alike")).where(F.size("alike") > 1))
     replaced = (groups.select("alike", F.posexplode("alike").alias("at", "a"))
                 .select("a", F.explode(F.slice("alike", F.col("at") + 2, F.size("alike"))).alias("b"))
                 .select(F.col("a.VIN").alias("VIN"), F.col("b.VIN").alias("other_vin"), F.lit("replaced").alias("kind"), "a.crashes", F.col("b.crashes").alias("other_crashes")))
 
+    # Only full VINs that begin like a short one are cut to every length.
+    begin = F.substring("VIN", 1, SHORTEST).alias("begin")
+    alike = full.select("VIN", "crashes", begin).join(short.select(begin).distinct(), "begin", "left_semi")
     starts = F.array(*[F.substring("VIN", 1, n) for n in range(SHORTEST, FULL)])
-    single = (full.select(F.struct("VIN", "crashes").alias("own"), F.explode(starts).alias("start")).groupBy("start")
+    single = (alike.select(F.struct("VIN", "crashes").alias("own"), F.explode(starts).alias("start")).groupBy("start")
               .agg(F.count("*").alias("n"), F.min("own").alias("own")).where("n = 1"))
     cut = (short.join(single, F.col("VIN") == F.col("start"))
            .select("VIN", F.col("own.VIN").alias("other_vin"), F.lit("cut").alias("kind"), "crashes", F.col("own.crashes").alias("other_crashes")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from datetime import date, timedelta
 
@@ -46,6 +47,13 @@ def test_misspelt_vins(spark):
     assert one_full == [(cut, VIN, "cut", 1, 1)]
 
 
+def test_only_nearly_equal_vins_are_compared_by_place(spark):
+    lone = [hashlib.sha256(str(i).encode()).hexdigest()[:17].upper() for i in range(500)]
+    vins = spark.createDataFrame([(v,) for v in [*lone, VIN, VIN[:-1] + "3"]], "VIN string")
+    got = [(r.block, r.VIN) for r in vehicles.nearly_equal(vins).collect()]
+    assert sorted(got) == sorted([(16, VIN), (16, VIN[:-1] + "3")])
+
+
 def test_crash_series(spark):
     times = {1: at(2020, 1, 1), 2: at(2020, 3, 30), 3: at(2020, 6, 27, 23, 59), 4: at(2021, 1, 1), 5: at(2021, 4, 1), 6: at(2021, 4, 1)}
     units = [unit(i, t, 1) | {"VIN": VIN} for i, t in times.items()] + [unit(1, times[1], None, 2) | {"VIN": VIN.lower(), "TOT_INJRY_CNT": 3}]
