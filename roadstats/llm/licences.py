@@ -3,12 +3,13 @@
 Every line is a paragraph.  A multinomial logistic regression over its words
 and word pairs gives each licence family, and "none", a probability; L1
 regularisation keeps few features.  It is trained on sentences that grant each
-licence under its names, versions and identifiers, and on lines sampled from
-the corpus.  A line states a licence if "none" is less likely than the rest
-together, and its family is the likeliest one.  The family is "unknown" where
-the probability of any licence is under a cut, calibrated on further sampled
-lines, or where no template of that family (a name with its version, an
-identifier, or the words of the licence itself) confirms it.
+licence under its names, versions and identifiers, and on all other lines of
+the corpus, which are first counted by the terms that matter.  A line states a
+licence if "none" is less likely than the rest together, and its family is the
+likeliest one.  The family is "unknown" where the probability of any licence is
+under a cut, which hardly any line that states none exceeds, or where no
+template of that family (a name with its version, an identifier, or the words
+of the licence itself) confirms it.
 
 Training and scoring are DataFrame functions; the model is a few hundred
 numbers, held in the scoring expression.
@@ -93,12 +94,13 @@ CLASSES = [*NAMES, "none"]
 #: Lines that state no licence; with them a corpus of licence lines alone still has examples of "none".
 OTHER_LINES = ["The bridge was closed for repairs in the spring.", "She opened the letter and read it twice.", "Click here to see all results.",
                "Version 2 of the timetable starts on Monday.", "Heat the oil, then add the onions.", "Members of the public may attend the meeting."]
-SAMPLED_LINES = 4000
 #: Lines that may state a licence, and so are no examples of lines that state none.
 GRANTING = ("licen[sc]|rights reserved|copyright|permission (?:is hereby|to use)|redistribution and use|unencumbered software|creative commons|cc0|cc by"
             r"|gplv?\d?\b|\bmpl\b|mozilla|\bapache\b|\bbsd\b")
-#: Total weight of a family's statements; a sampled line weighs 1.
-FAMILY_WEIGHT = 300.0
+#: Total weight of a family's statements, and at most of all lines that state no licence.
+FAMILY_WEIGHT, OTHERS_WEIGHT = 300.0, 2000.0
+#: Share of the lines that state no licence which may exceed the cut.
+ABOVE_CUT = 1 / 2000
 #: Share of a template's words that a line must hold: all of a name's, all but one of a long sentence's.
 LEAST_OVERLAP = 0.9
 
@@ -159,28 +161,29 @@ class Model:
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> Model:
-    """Train on the known statements and on about ``SAMPLED_LINES`` lines of ``docs`` that grant nothing."""
+    """Train on the known statements and on all lines of ``docs`` that grant nothing."""
     spark = docs.sparkSession
     stated = {family: list(dict.fromkeys(statements(family))) for family in NAMES}
     telling = [[w for w in own_words(x) if w not in COMMON] for family in stated for x in stated[family]]
     vocabulary = sorted({t for w in telling for t in (*w, *map(" ".join, zip(w, w[1:])))})
-    sampled = lines(docs, text_col).where(~F.lower("line").rlike(GRANTING))
-    share = SAMPLED_LINES / max(1, sampled.count())
-    others = sampled.where(F.pmod(F.xxhash64("line", "line_no"), F.lit(1 << 30)) < round(min(1.0, share) * (1 << 30))).select(
-        F.lit(len(CLASSES) - 1).cast("double").alias("label"), "words", F.lit(1.0).alias("weight"), (F.xxhash64("line") % 2 == 0).alias("train"))
-    # Written first, so that the corpus is read by many tasks and only the sample by the one that fits.
-    others = written(others, "licence-sample")
+    other = lines(docs, text_col).where(~F.lower("line").rlike(GRANTING))
+    own = F.when(F.arrays_overlap("words", F.array(*map(F.lit, sorted({w for t in vocabulary for w in t.split()})))),
+                 F.array_sort(F.array_distinct(F.filter(terms(F.col("words")), lambda t: t.isin(vocabulary))))).otherwise(F.array().cast("array<string>"))
+    # Lines with the same known terms are one example that weighs as much as all of them.
+    kinds = written(other.groupBy(own.alias("terms")).agg(F.count("*").alias("n")), "licence-lines")
+    every = kinds.agg(F.sum("n")).first()[0] or 0
+    others = kinds.select(F.lit(len(CLASSES) - 1).cast("double").alias("label"), "terms", (F.col("n") * F.lit(min(1.0, OTHERS_WEIGHT / max(1, every)))).alias("weight"), "n")
     stated_lines = [(i, x, FAMILY_WEIGHT / len(stated[c])) for i, c in enumerate(stated) for x in stated[c]] + [(len(CLASSES) - 1, x, 1.0) for x in OTHER_LINES]
-    known = spark.createDataFrame([(float(i), own_words(x), weight, True) for i, x, weight in stated_lines],
-                                  "label double, words array<string>, weight double, train boolean")
+    known = (spark.createDataFrame([(float(i), own_words(x), weight) for i, x, weight in stated_lines], "label double, words array<string>, weight double")
+             .select("label", terms(F.col("words")).alias("terms"), "weight", F.lit(0).cast("long").alias("n")))
     features = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
-    rows = features.transform(known.union(others).withColumn("terms", terms(F.col("words")))).select("label", "weight", "train", "features").coalesce(1).cache()
-    fitted = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60).fit(rows.where("train"))
+    rows = features.transform(known.union(others)).select("label", "weight", "n", "features").cache()
+    fitted = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60).fit(rows)
     licence = 1 - F.element_at(vector_to_array("probability"), -1)
-    worst = fitted.transform(rows.where("not train")).agg(F.max(licence)).first()[0]
+    cut = fitted.transform(rows.where("n > 0")).agg(F.percentile(F.greatest(licence, F.lit(0.5)), F.lit(1 - ABOVE_CUT), F.col("n"))).first()[0]
     rows.unpersist()
     columns = fitted.coefficientMatrix.toArray().T
-    return Model({t: w.tolist() for t, w in zip(vocabulary, columns) if w.any()}, fitted.interceptVector.toArray().tolist(), max(0.5, worst or 0.0))
+    return Model({t: w.tolist() for t, w in zip(vocabulary, columns) if w.any()}, fitted.interceptVector.toArray().tolist(), cut or 0.5)
 
 
 def find_licences(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

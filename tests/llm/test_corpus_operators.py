@@ -287,6 +287,13 @@ def test_a_corpus_of_licence_lines_keeps_them_all(spark):
     assert licences.find_licences(nothing, licences.fit(nothing)).count() == 0
 
 
+def test_licences_are_learnt_from_all_lines(spark):
+    ends = ["of this version", "for any purpose", "in the public domain", "under these terms", "by its authors"]
+    rows = spark.createDataFrame([(i, f"Line {i} was written {ends[i % 7 % 5]}.") for i in range(3000)], "doc_id long, text string")
+    once, twice = licences.fit(rows), licences.fit(rows.union(rows))
+    assert twice.intercepts == pytest.approx(once.intercepts, abs=1e-3) and twice.cut == pytest.approx(once.cut, abs=1e-3)
+
+
 def test_licence_families_are_told_apart(spark):
     lines = {
         "Released under the GNU General Public License, version 2.": "GPL-2.0", "Licensed under the GNU General Public License, version 3.": "GPL-3.0",
