@@ -4,18 +4,20 @@ A text is a set of four-word shingles, the n-th occurrence of a shingle being
 its own element.  Each sketch takes the two elements with the smallest
 hashes and keeps them in text order, so equal sketches speak for a small edit
 distance, not only for shared words.  Two texts at the least similarity, their
-edits scattered, share about 7 % of their sketches, and so at least one of 64
+edits scattered, share about 7 % of their sketches, and so at least one of 88
 in 99 of 100 cases.  In a short text a few edits touch most shingles, so its
 elements are single words, and a sketch takes four of them.  Texts near the
 limit between short and long have both kinds of sketches.  Texts that share a
 sketch are candidates; a candidate is a near copy when a banded alignment finds
 a similarity (1 - edits / words of the longer text) of at least 0.8.
 
-Groups of copies stay cheap: equal texts count once, and the texts of a
-bucket are compared with one of them, not with each other.  Every text takes
-part in many buckets, single sketches and pairs of sketches, so texts that
-merely share a passage with the bucket's first text still meet their own near
-copies elsewhere.  Links become classes as connected components.
+Groups of copies stay cheap: equal texts count once, and the texts of a bucket
+are first compared with one of them only.  Links become classes as connected
+components.  Then texts that share a bucket but not a class are all compared
+with each other, so texts that merely share a passage with the bucket's first
+text still meet their own near copies, while pairs within a class, most of all
+in large groups, need no comparison.  An edit changes few word counts, so pairs
+whose counts are too far apart are ruled out without an alignment.
 """
 
 from __future__ import annotations
@@ -30,15 +32,16 @@ from pyspark.sql import functions as F
 
 from roadstats.llm.alignment import edit_distance
 from roadstats.llm.tables import read, written
-from roadstats.llm.words import _BASE, mix, shingles, slices
+from roadstats.llm.words import _BASE, document_of_word, mix, shingles, slices
 from roadstats.operators.components import connected_components
 
 SHINGLE, PICKED = 4, 2
 #: Texts under ``SHORT`` words are sketched by single words.
 SHORT, PICKED_WORDS = 32, 4
-SKETCHES = 64
-PAIRS = 24
+SKETCHES = 88
 SIMILARITY = 0.8
+#: Words are counted in ``BINS`` classes; large buckets are compared in blocks of about ``BLOCK`` texts.
+BINS, BLOCK = 256, 512
 
 _ODD = np.random.default_rng(11).integers(0, 1 << 32, SKETCHES).astype(np.uint32) | np.uint32(1)
 _LAST = np.uint32(0xFFFFFFFF)
@@ -59,7 +62,7 @@ def numbered(elements: np.ndarray) -> np.ndarray:
 
 
 def sketches(words: np.ndarray) -> np.ndarray:
-    """Bucket keys of one text: its sketches, then some pairs of neighbouring sketches.
+    """Bucket keys of one text: its sketches.
 
     A text of fewer words than a sketch takes has one key, made of all of them.
     """
@@ -74,7 +77,7 @@ def sketches(words: np.ndarray) -> np.ndarray:
 
 
 def sketches_of(elements: np.ndarray, picked: int) -> np.ndarray:
-    """Hashes of the ``picked`` smallest elements, in text order, under different hash functions, and of pairs of these."""
+    """Hashes of the ``picked`` smallest elements, in text order, under different hash functions."""
     values = mix(elements)
     short = (values >> np.uint64(32)).astype(np.uint32)
     at = np.empty((SKETCHES, picked), np.int64)
@@ -87,7 +90,7 @@ def sketches_of(elements: np.ndarray, picked: int) -> np.ndarray:
     keys = np.arange(SKETCHES, dtype=np.uint64) + np.uint64(picked << 32)
     for i in range(picked):
         keys = mix(keys * _BASE + found[:, i])
-    return np.concatenate([keys, mix(keys * _BASE + np.roll(keys, 1))[:PAIRS]])
+    return keys
 
 
 def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +110,62 @@ def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose texts, looked up in ``texts(id, text)``, are near copies."""
+    sides = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return written(sides.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long").distinct(), "links")
+
+
+def linked_classes(links: DataFrame) -> DataFrame:
+    """``(id, label)`` for every end of a link ``(a, b)``: the smallest id of its component."""
+    return connected_components(links.select("a", "b").union(links.select("b", "b")), "a", "b").withColumnRenamed("a", "id")
+
+
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, words, counts)``: how many words a text has, and how many of each of ``BINS`` classes, up to 255."""
+    for batch in batches:
+        for a, b, w in slices(batch.column(1), "loose"):
+            bins = document_of_word(w) * BINS + (w.hashes % np.uint64(BINS)).astype(np.int64)
+            counts = np.minimum(np.bincount(bins, minlength=(b - a) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(np.diff(w.first), pa.int64()),
+                                              pa.array([x.tobytes() for x in counts], pa.binary())], ["id", "words", "counts"])
+
+
+def comparable(block: pa.Table) -> pa.Table:
+    """Pairs of different classes in a block, or in two blocks, whose word counts allow the least similarity."""
+    ids, labels, words, own = (block.column(c).to_numpy() for c in ("id", "label", "words", "block"))
+    counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    two, a, b = own.min() != own.max(), [], []
+    for i in range(len(ids)):
+        most = ((1 - SIMILARITY) * np.maximum(words, words[i]) + 1e-9).astype(np.int64)
+        others = np.flatnonzero((ids < ids[i]) & (labels != labels[i]) & (np.abs(words - words[i]) <= most) & ((own != own[i]) | (not two)))
+        change = counts[others] - counts[i]
+        others = others[np.maximum(np.maximum(change, 0).sum(1), np.maximum(-change, 0).sum(1)) <= most[others]]
+        a.append(np.full(len(others), ids[i]))
+        b.append(ids[others])
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def pairs_across(buckets: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)``, ``a > b``, that share a bucket of ``buckets(key, id)`` but not a class, and may be near copies."""
+    members = buckets.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+    mixed = (members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+             .where("least != most").select("key", "blocks"))
+    blocks = (members.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+              .join(texts.mapInArrow(word_counts, "id long, words long, counts binary"), "id")
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "label", "words", "counts"))
+    return blocks.groupBy("key", "low", "high").applyInArrow(comparable, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, class_id, links)`` for every id: the smallest id of its class, and how many texts it was found similar to.
+    """``(id, class_id, links)`` for every id: the smallest id of its class, and how many other texts its class links it to.
 
-    Case, white space and punctuation after words do not count; texts without
-    words, null ones included, are all equal.  Rows that repeat an id are one
-    document.  Rows with a null id are left out.
+    Links count directly or through other texts.  Case, white space and
+    punctuation after words do not count; texts without words, null ones
+    included, are all equal.  Rows that repeat an id are one document.  Rows
+    with a null id are left out.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,21 +179,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = written(texts.mapInArrow(sketch, "id long, content binary, keys array<long>"), "sketches")
     firsts = written(rows.groupBy("content").agg(F.min("id").alias("first")), "texts")
     distinct = rows.join(firsts, (rows["content"] == firsts["content"]) & (rows["id"] == firsts["first"]), "left_semi")
-    keys = distinct.select("id", F.explode("keys").alias("key"))
+    keys = distinct.select("id", F.explode("keys").alias("key")).repartition("key")
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last").select("key", "hub")
-    pairs = written(keys.join(hubs, "key").where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
-                    .select(F.col("id").alias("a"), F.col("hub").alias("b")), "candidates")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    found = written(texts.join(wanted.hint("merge"), "id"), "candidate-texts")
-    sides = (pairs.join(found.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(found.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = written(sides.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long").distinct(), "links")
-    edges = links.select("a", "b").union(links.select("b", "b"))
-    labels = connected_components(edges, "a", "b").withColumnRenamed("a", "first")
-    counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
-    classes = firsts.join(labels, "first", "left").join(counts, "first", "left")
-    return (rows.select("id", "content").distinct().join(classes, "content")
-            .groupBy("id").agg(F.min(F.coalesce("label", "first")).alias("class_id"), F.sum(F.coalesce("links", F.lit(0))).alias("links"))
+    buckets = written(keys.join(hubs, "key").select("key", "id", "hub"), "buckets")
+    found = written(texts.join(buckets.select("id").distinct().hint("merge"), "id"), "candidate-texts")
+
+    with_hub = written(buckets.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
+    labels = written(linked_classes(near_copies(with_hub, found)), "classes")
+    others = written(pairs_across(buckets, labels, found).join(with_hub, ["a", "b"], "left_anti"), "candidates")
+    links = near_copies(others, found)
+    for end in ("a", "b"):
+        links = (links.join(labels.withColumnRenamed("id", end), end, "left")
+                 .withColumn(end, F.coalesce("label", end)).drop("label"))
+    merged = linked_classes(links).select(F.col("id").alias("label"), F.col("label").alias("merged"))
+
+    classes = written(firsts.join(labels.withColumnRenamed("id", "first"), "first", "left").withColumn("label", F.coalesce("label", "first"))
+                      .join(merged, "label", "left").select("content", F.coalesce("merged", "label").alias("label")), "classes")
+    sizes = classes.groupBy("label").agg((F.count("*") - 1).alias("links"))
+    return (rows.select("id", "content").distinct().join(classes.join(sizes, "label"), "content")
+            .groupBy("id").agg(F.min("label").alias("class_id"), F.sum("links").alias("links"))
             .withColumnRenamed("id", id_col))
 
 

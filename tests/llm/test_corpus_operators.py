@@ -115,6 +115,17 @@ def test_near_copies_are_found_up_to_the_least_similarity(spark):
     assert min(found[k] for k in range(4)) >= 0.97 * 200
 
 
+def test_near_copies_meet_though_earlier_texts_share_their_common_passage(spark):
+    rows, want = [], {}
+    for i in range(0, 220, 22):
+        passage, own = made_up_words(66, 9000 + i), made_up_words(34, 20000 + i)
+        rests = [made_up_words(34, 30000 + i + k) for k in range(20)] + [own, ["new" + w if j % 2 else w for j, w in enumerate(own)]]
+        rows += [(i + k, " ".join(passage + rest)) for k, rest in enumerate(rests)]
+        want |= {i + k: (i + k, 0) for k in range(20)} | {i + 20: (i + 20, 1), i + 21: (i + 20, 1)}
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.links) for r in got} == want
+
+
 def test_short_near_copies_are_found(spark):
     draw, rows, sizes = random.Random(9), [], (5, 8, 10, 15, 20, 30, 36)
     for i in range(7 * 150):
