@@ -17,7 +17,10 @@ components.  Then texts that share a bucket but not a class are all compared
 with each other, so texts that merely share a passage with the bucket's first
 text still meet their own near copies, while pairs within a class, most of all
 in large groups, need no comparison.  An edit changes few word counts, so pairs
-whose counts are too far apart are ruled out without an alignment.
+whose counts are too far apart are ruled out without an alignment.  Pairs are
+formed and aligned where their texts meet, each in one bucket only, and never
+become rows: tables hold texts and the links found, so they grow with the texts
+of a bucket, not with its pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +44,11 @@ SHINGLE, PICKED = 4, 2
 SHORT, PICKED_WORDS = 32, 4
 SKETCHES = 88
 SIMILARITY = 0.8
-#: Words are counted in ``BINS`` classes; large buckets are compared in blocks of about ``BLOCK`` texts.
-BINS, BLOCK = 256, 512
+#: Words are counted in ``BINS`` classes.  Large buckets are compared in blocks of about ``COUNTED`` texts by these
+#: counts, and the texts that remain in blocks of about ``ALIGNED`` by their words.
+BINS, COUNTED, ALIGNED = 256, 2048, 128
+#: What is known of a text in a bucket: its class, all its buckets that hold several classes, and its word counts.
+MEMBER = ["key", "id", "label", "keys", "words", "counts"]
 
 _ODD = np.random.default_rng(11).integers(0, 1 << 32, SKETCHES).astype(np.uint32) | np.uint32(1)
 _LAST = np.uint32(0xFFFFFFFF)
@@ -93,20 +100,27 @@ def sketches_of(elements: np.ndarray, picked: int) -> np.ndarray:
     return keys
 
 
+def near_copy(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two texts, given by the hashes of their words, are near copies."""
+    longer, n = max(len(a), len(b)), min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    head = int(differ[0]) if len(differ) else n
+    a, b = a[head:], b[head:]
+    n -= head
+    differ = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
+    tail = int(differ[0]) if len(differ) else n
+    return edit_distance(a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist(), int((1 - SIMILARITY) * longer + 1e-9)) is not None
+
+
+def words_of(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The hashes of each text's words."""
+    return [w.hashes[w.first[i]:w.first[i + 1]] for _, _, w in slices(texts, "loose") for i in range(len(w.first) - 1)]
+
+
 def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose texts are near copies, out of ``(a, b, text_a, text_b)``."""
     for batch in batches:
-        sides = [[w.hashes[w.first[i]:w.first[i + 1]] for _, _, w in slices(batch.column(c), "loose") for i in range(len(w.first) - 1)] for c in (2, 3)]
-        keep = []
-        for a, b in zip(*sides):
-            longer, n = max(len(a), len(b)), min(len(a), len(b))
-            differ = np.flatnonzero(a[:n] != b[:n])
-            head = int(differ[0]) if len(differ) else n
-            a, b = a[head:], b[head:]
-            n -= head
-            differ = np.flatnonzero(a[len(a) - n:][::-1] != b[len(b) - n:][::-1])
-            tail = int(differ[0]) if len(differ) else n
-            keep.append(edit_distance(a[:len(a) - tail].tolist(), b[:len(b) - tail].tolist(), int((1 - SIMILARITY) * longer + 1e-9)) is not None)
+        keep = [near_copy(a, b) for a, b in zip(words_of(batch.column(2)), words_of(batch.column(3)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -132,31 +146,82 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array([x.tobytes() for x in counts], pa.binary())], ["id", "words", "counts"])
 
 
-def comparable(block: pa.Table) -> pa.Table:
-    """Pairs of different classes in a block, or in two blocks, whose word counts allow the least similarity."""
+def earlier_buckets(block: pa.Table) -> np.ndarray:
+    """A row for each text with numbers, from 1, of its buckets whose keys are smaller than the block's; filled up with 0."""
+    lists = block.column("keys").combine_chunks()
+    row, keys = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    earlier = keys < block.column("key")[0].as_py()
+    row, keys = row[earlier], keys[earlier]
+    at = np.arange(len(row)) - np.searchsorted(row, row)
+    out = np.zeros((block.num_rows, at.max(initial=0) + 1), np.int64)
+    out[row, at] = np.unique(keys, return_inverse=True)[1] + 1
+    return out
+
+
+def comparable(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs of different classes in a block, or in two blocks, whose word counts allow the least similarity.
+
+    They come as a row and the rows of its partners.  Pairs that also share a
+    bucket with a smaller key are left to that one.
+    """
     ids, labels, words, own = (block.column(c).to_numpy() for c in ("id", "label", "words", "block"))
     counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-    two, a, b = own.min() != own.max(), [], []
+    two, earlier = own.min() != own.max(), None
     for i in range(len(ids)):
         most = ((1 - SIMILARITY) * np.maximum(words, words[i]) + 1e-9).astype(np.int64)
         others = np.flatnonzero((ids < ids[i]) & (labels != labels[i]) & (np.abs(words - words[i]) <= most) & ((own != own[i]) | (not two)))
         change = counts[others] - counts[i]
         others = others[np.maximum(np.maximum(change, 0).sum(1), np.maximum(-change, 0).sum(1)) <= most[others]]
-        a.append(np.full(len(others), ids[i]))
-        b.append(ids[others])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
-
-
-def pairs_across(buckets: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)``, ``a > b``, that share a bucket of ``buckets(key, id)`` but not a class, and may be near copies."""
+        if len(others):
+            if earlier is None:
+                earlier = earlier_buckets(block)
+                shared = np.zeros(earlier.max() + 1, bool)
+            shared[earlier[i]] = True
+            shared[0] = False
+            others = others[~shared[earlier[others]].any(1)]
+            shared[earlier[i]] = False
+            yield i, others
+
+
+def with_partners(block: pa.Table) -> pa.Table:
+    """The texts of a block that are in a comparable pair."""
+    keep = np.zeros(block.num_rows, bool)
+    for i, others in comparable(block):
+        keep[others] = True
+        keep[i] |= len(others) > 0
+    return block.select(MEMBER).filter(pa.array(keep))
+
+
+def links_across(block: pa.Table) -> pa.Table:
+    """Links ``(a, b)`` that join the classes of a block; classes that are joined already need no further link."""
+    ids, labels, texts = block.column("id").to_numpy(), block.column("label").to_numpy().copy(), words_of(block.column("text"))
+    links = []
+    for i, others in comparable(block):
+        for j in others:
+            if labels[i] != labels[j] and near_copy(texts[i], texts[j]):
+                links.append((ids[i], ids[j]))
+                labels[labels == labels[j]] = labels[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """The texts of each bucket dealt to blocks of about ``size``, once for each pair ``(low, high)`` of blocks that a block is in."""
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / size).alias("blocks"))
+    return (members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("blocks", "other"))
+
+
+def near_copies_across(buckets: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join all classes with near copies in a common bucket of ``buckets(key, id)``."""
     members = buckets.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-    mixed = (members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
-             .where("least != most").select("key", "blocks"))
-    blocks = (members.join(mixed, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-              .join(texts.mapInArrow(word_counts, "id long, words long, counts binary"), "id")
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "label", "words", "counts"))
-    return blocks.groupBy("key", "low", "high").applyInArrow(comparable, "a long, b long").distinct()
+    mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("key")
+    members = written(members.join(mixed, "key"), "mixed-buckets")
+    profiles = (texts.mapInArrow(word_counts, "id long, words long, counts binary")
+                .join(members.groupBy("id").agg(F.collect_set("key").alias("keys")), "id"))
+    blocks = in_blocks(members, COUNTED).join(profiles, "id")
+    near = written(blocks.groupBy("key", "low", "high").applyInArrow(with_partners, blocks.select(MEMBER).schema).distinct(), "partners")
+    return written(in_blocks(near, ALIGNED).join(texts, "id").groupBy("key", "low", "high").applyInArrow(links_across, "a long, b long").distinct(), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,8 +251,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     with_hub = written(buckets.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
     labels = written(linked_classes(near_copies(with_hub, found)), "classes")
-    others = written(pairs_across(buckets, labels, found).join(with_hub, ["a", "b"], "left_anti"), "candidates")
-    links = near_copies(others, found)
+    links = near_copies_across(buckets, labels, found)
     for end in ("a", "b"):
         links = (links.join(labels.withColumnRenamed("id", end), end, "left")
                  .withColumn(end, F.coalesce("label", end)).drop("label"))

@@ -126,6 +126,23 @@ def test_near_copies_meet_though_earlier_texts_share_their_common_passage(spark)
     assert {r.doc_id: (r.class_id, r.links) for r in got} == want
 
 
+def test_tables_grow_with_the_texts_of_a_bucket_not_with_its_pairs(spark, monkeypatch):
+    sizes, write = {}, near_dedup.written
+
+    def counted(df, job):
+        table = write(df, job)
+        sizes[job] = max(table.count(), sizes.get(job, 0))
+        return table
+
+    monkeypatch.setattr(near_dedup, "written", counted)
+    passage, n = made_up_words(79, 50), 300
+    rows = [(i, " ".join(passage + [f"text{i}word{j}" for j in range(21)])) for i in range(n)]
+    rows.append((n, rows[-1][1].replace("word1", "other")))
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i for i in range(n)} | {n: n - 1}
+    assert max(sizes.values()) <= near_dedup.SKETCHES * len(rows) < n * (n - 1) / 2
+
+
 def test_short_near_copies_are_found(spark):
     draw, rows, sizes = random.Random(9), [], (5, 8, 10, 15, 20, 30, 36)
     for i in range(7 * 150):
